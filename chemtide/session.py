@@ -10,7 +10,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution and skew-join splitting on.
 
     On a cluster, ``spark.checkpoint.dir`` comes from the cluster's own
@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (
         SparkSession.builder.master(master)
         .appName("chemtide")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
