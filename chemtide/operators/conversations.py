@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chemtide.functions.json_text import sanitize_blocks
 from chemtide.functions.text import non_empty
+from chemtide.sources.tables import dedup_spread
 
 PLACEHOLDER_PREFIX = "resp_placeholder_"
 
@@ -112,7 +113,7 @@ def thread_state(merged: DataFrame) -> DataFrame:
 
 def sanitize_tool_messages(messages: DataFrame) -> DataFrame:
     """Clean block content of tool messages; other rows keep ``blocks_json`` as it is."""
-    rows = messages.dropDuplicates(["message_id", "seq"])
+    rows = dedup_spread(messages, ["message_id", "seq"])
     is_tool = (F.col("role") == "tool") & F.col("blocks_json").isNotNull()
     cleaned = F.when(is_tool, sanitize_blocks(F.col("blocks_json"))).otherwise(F.col("blocks_json"))
     return rows.select("message_id", "seq", "thread_id", cleaned.alias("blocks_json"))

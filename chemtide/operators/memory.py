@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chemtide.functions.json_text import OK, canonical_json, json_object_status
 from chemtide.functions.text import word_tokens
+from chemtide.sources.tables import dedup_spread
 
 NAMESPACE_PREFIX = "user_memories"
 NO_USER = "no_user"
@@ -50,7 +51,7 @@ def op_status(ops: DataFrame) -> DataFrame:
     not valid JSON -> ``invalid_json``; valid JSON that is not an object ->
     ``not_object``; otherwise ``ok``.
     """
-    rows = ops.dropDuplicates(["seq"])
+    rows = dedup_spread(ops, ["seq"])
     status = (F.when(~has_user(F.col("user_id")), F.lit(NO_USER))
               .when(F.col("op") == "delete", F.lit(OK))
               .otherwise(json_object_status(F.col("memory_data_json"))))

@@ -69,3 +69,30 @@ def agent_log_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_table(EV.segment_turns(rows), f"{out_dir}/turns")
     write_table(EV.log_items(rows), f"{out_dir}/items")
     return spark.read.parquet(f"{out_dir}/items")
+
+
+PLACEHOLDER_LENGTH = 16
+
+
+def resolve_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's finished response as JSON, its placeholder ids replaced by the real response id.
+
+    The response object is written with a placeholder id (the agent does not
+    know the id while streaming); the real id is derived from the request id.
+    """
+    requests = read_table(spark, data_dir, "requests")
+    responses = EV.collect_responses(_rows(spark, data_dir), requests, CV.resolve_user_ids(requests))
+    placeholder = F.concat(F.lit(CV.PLACEHOLDER_PREFIX),
+                           F.substring(F.md5(F.col("request_id")), 1, PLACEHOLDER_LENGTH))
+    real_id = F.concat(F.lit("resp_"), F.substring(F.sha2(F.col("request_id"), 256), 1, 24))
+    event = F.to_json(F.struct(
+        F.lit("response.completed").alias("type"),
+        F.struct(placeholder.alias("id"), F.lit("response").alias("object"),
+                 F.col("items").alias("output")).alias("response")))
+    return responses.select("request_id", real_id.alias("response_id"),
+                            CV.replace_placeholder_ids(event, real_id).alias("event_json"))
+
+
+def response_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming response events of every log row, in order (batch form)."""
+    return EV.response_events(_rows(spark, data_dir))

@@ -59,3 +59,23 @@ def load_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") ->
     except Exception:
         pass
     return spark.read.format(fmt).load(name_or_path)
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-row work: the shuffle setting, at least one per core."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dedup_spread(df: DataFrame, keys: list[str], spread: list[str] | None = None) -> DataFrame:
+    """Drop rows repeating ``keys`` and leave the rows spread over ``work_partitions``.
+
+    The explicit hash repartition on ``spread`` (default ``keys``) also
+    satisfies the de-duplication, so it is the only shuffle; unlike the
+    de-duplication's own shuffle it is not coalesced away by adaptive
+    execution, so heavy per-row work after it keeps every core busy. Spread
+    on a key finer than any hot group (for example request and seq) so a hot
+    group does not land in one partition.
+    """
+    n = work_partitions(df.sparkSession)
+    return df.repartition(n, *(spread or keys)).dropDuplicates(keys)

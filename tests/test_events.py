@@ -99,3 +99,15 @@ def test_trace_from_fixture(spark):
     assert turns == [(0, "completed", 1), (1, "completed", 1)]
     shorter = EV.prepared(df.filter("seq < 6"))
     assert [r["status"] for r in EV.segment_turns(shorter).filter("turn = 1").collect()] == ["incomplete"]
+
+
+def test_events_follow_the_walk(case):
+    rows, expected = case
+    events = EV.response_events(rows)
+    counts = {r["type"]: r["count"] for r in events.groupBy("type").count().collect()}
+    items = expected["items"]
+    assert counts.get("response.output_item.done", 0) == len(items)
+    assert counts.get("response.completed", 0) == sum(1 for t in expected["turns"] if t[4] == "completed")
+    assert counts.get("response.created", 0) == len(expected["turns"])
+    assert counts.get("response.content_part.done", 0) == sum(1 for i in items if i[4] == "message")
+    assert counts.get("response.output_text.delta", 0) == sum(t[3] for t in expected["texts"])
