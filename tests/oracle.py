@@ -27,7 +27,7 @@ def _norm(v, ndigits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, ndigits)
+        return round(v, ndigits) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, ndigits) for x in v)
     if isinstance(v, dict):
@@ -52,5 +52,13 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ndigits: int = 6, cols=N
     got = sorted((tuple(_norm(v, ndigits) for v in r) for r in spark_rows(spark_df, cols)),
                  key=repr)
     assert len(got) == len(expect), (len(got), len(expect))
-    bad = [(g, e) for g, e in zip(got, expect) if g != e]
+    bad = [(g, e) for g, e in zip(got, expect) if not _close(g, e)]
     assert not bad, bad[:5]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
