@@ -3,7 +3,7 @@
 Modules by family:
 
 - ``functions``: Column functions (fingerprint encodings, JSON and text helpers).
-- ``sources``: reading raw tables and writing versioned output tables.
+- ``sources``: reading raw tables and writing output tables.
 - ``operators``: DataFrame -> DataFrame operators, one module per family
   (molecules, catalog, search, memory, conversations, events, clinical).
 - ``plans``: whole jobs over named tables, each a function of (spark, data_dir).

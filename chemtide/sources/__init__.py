@@ -1 +1 @@
-"""Reading the raw tables and writing versioned output tables."""
+"""Reading the raw tables and writing output tables."""
