@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemtide.functions import fingerprints as FP
+from chemtide.sources.tables import work_partitions
 
 COMPOUND_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "reactive", "purchasable",
                     "tranche_name", "SPS", "FractionCSP3", "RingCount", "ecfp"]
@@ -31,6 +32,10 @@ def one_row_per_key(df: DataFrame, key: str = "zinc_id", columns: list[str] | No
     keyed by ``key``, so the table is shuffled once.
     """
     columns = columns or df.columns
+    # Hash-partition on the key first: the map side only reads and hashes the
+    # key, and the aggregation (with its per-row hashing) runs in parallel after
+    # the shuffle, reusing that partitioning.
+    df = df.repartition(work_partitions(df.sparkSession), key)
     fp = F.xxhash64(*[F.col(c) for c in columns])
     agg = [F.first(F.struct(*[F.col(c) for c in columns])).alias("_r")]
     if with_conflicts:

@@ -23,14 +23,22 @@ def _compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "compounds")
 
 
-def build_index_table(spark: SparkSession, compounds: DataFrame, out_dir: str) -> DataFrame:
-    """Write the index (eleven columns plus packed words) and the exclusion report.
+SEARCH_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "purchasable"]
 
-    Fails when one zinc_id carries two different rows.
+
+def build_index_table(spark: SparkSession, compounds: DataFrame, out_dir: str,
+                      full: bool = True) -> DataFrame:
+    """Write the index and the exclusion report; fail when one zinc_id carries two different rows.
+
+    ``full`` keeps the eleven synced columns next to the packed words; without
+    it only the hit fields, words and popcount are written (about a
+    thirtieth of the size), which is all a search reads.
     """
     rows, excluded = CAT.build_index(compounds)
     write_table(excluded, f"{out_dir}/index_excluded")
     packed = FP.with_words(rows, "ecfp").withColumn("popcount", FP.words_popcount(F.col("words")))
+    if not full:
+        packed = packed.select(*SEARCH_COLUMNS, "words", "popcount", "_conflict")
     write_table(packed, f"{out_dir}/index")
     index = spark.read.parquet(f"{out_dir}/index")
     if index.filter(F.col("_conflict")).limit(1).count():
@@ -46,7 +54,7 @@ def build_similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _packed_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_index_table(spark, _compounds(spark, data_dir), run_folder(spark, "index"))
+    return build_index_table(spark, _compounds(spark, data_dir), run_folder(spark, "index"), full=False)
 
 
 def backfill_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
