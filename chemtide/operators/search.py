@@ -161,6 +161,56 @@ def topk_join(probes: DataFrame, index: DataFrame, metric: str = HAMMING,
         "probe_id", F.col("rank").cast("int").alias("rank"), "id", "score")
 
 
+def topk_join_banded(probes: DataFrame, index: DataFrame, band_width: int = 8, radius: int = 16,
+                     probe_cell: int = PROBE_CELL_ROWS, index_cell: int = INDEX_CELL_ROWS) -> DataFrame:
+    """Top-k by Hamming distance through a popcount-banded index, exact by construction.
+
+    Index rows are bucketed by ``popcount div band_width``; a band holding many
+    rows is split into hash sub-blocks of at most ``index_cell`` rows, so a hot
+    band never becomes one task. Each probe is scored only against the bands
+    covering popcounts within ``radius`` of its own. Since Hamming distance is at
+    least the popcount difference, a probe whose k-th hit lies within
+    ``radius`` has its exact answer; the others are answered by the full grid.
+    Same input and output as ``topk_join``.
+    """
+    spark = probes.sparkSession
+    n_index = index.count()
+    if n_index == 0 or probes.limit(1).count() == 0:
+        return topk_join(probes, index)
+    bands = index.withColumn("band", F.floor(F.col("popcount") / band_width).cast("int"))
+    counts = {r["band"]: r["count"] for r in bands.groupBy("band").count().collect()}
+    subs = {b: max(1, math.ceil(c / index_cell)) for b, c in counts.items()}
+    sub_map = F.create_map(*[x for b, n in subs.items() for x in (F.lit(b), F.lit(n))])
+    n_probes = probes.count()
+    pb = max(1, math.ceil(n_probes / probe_cell))
+    lo = F.floor((F.col("popcount") - radius) / band_width).cast("int")
+    hi = F.floor((F.col("popcount") + radius) / band_width).cast("int")
+    p = (probes.select("probe_id", "words", "popcount", F.col("k").cast("int").alias("k"))
+         .withColumn("band", F.explode(F.sequence(lo, hi)))
+         .withColumn("_subs", F.element_at(sub_map, F.col("band")))
+         .filter(F.col("_subs").isNotNull())
+         .withColumn("sub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_subs").cast("long") - 1)))
+         .withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.lit(pb)))
+         .drop("_subs"))
+    x = (bands.withColumn("sub", F.pmod(F.xxhash64("id"), F.element_at(sub_map, F.col("band")).cast("long")))
+         .withColumn("pb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pb - 1).cast("long")))))
+    cells = max(1, sum(subs.values()) * pb)
+    keys = ["band", "sub", "pb"]
+    local = (p.repartition(cells, *keys).groupBy(*keys)
+             .cogroup(x.select("id", "words", "popcount", *keys).repartition(cells, *keys).groupBy(*keys))
+             .applyInPandas(_cell_topk(HAMMING), "probe_id bigint, id string, score double, k int"))
+    w = Window.partitionBy("probe_id").orderBy(F.col("score").asc(), F.col("id").asc())
+    ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
+    summary = ranked.groupBy("probe_id").agg(F.count(F.lit(1)).alias("_found"), F.max("score").alias("_kth"),
+                                             F.first("k").alias("_k"))
+    complete = summary.filter((F.col("_found") == F.least(F.col("_k"), F.lit(n_index)))
+                              & (F.col("_kth") <= radius)).select("probe_id")
+    banded = ranked.join(complete, "probe_id", "left_semi").select(
+        "probe_id", F.col("rank").cast("int").alias("rank"), "id", "score")
+    rest = probes.join(complete, "probe_id", "left_anti")
+    return banded.unionByName(topk_join(rest, index))
+
+
 def search_one(packed_index: DataFrame, bitstring: str, k: int = 5) -> DataFrame:
     """Exact top-k of one probe: ``rank, id, distance``, ties by id.
 

@@ -177,7 +177,9 @@ def tanimoto_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_probe_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest compounds of every valid probe as the vector index serves them.
 
-    Served by the exact grid search, so its recall is 1.
+    Served by the exact grid (recall 1). ``search.topk_join_banded`` is the
+    popcount-banded alternative; on catalogs whose k-th neighbours lie far
+    away it falls back to the grid for most probes and is slower.
     """
     index = _packed_index(spark, data_dir)
     good, _ = S.probe_table(read_table(spark, data_dir, "probes"), DEFAULT_K)

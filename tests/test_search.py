@@ -52,6 +52,10 @@ def test_grid_results_do_not_depend_on_cell_size(spark):
         a = sorted(S.topk_join(probes, idx, metric).collect())
         b = sorted(S.topk_join(probes, idx, metric, probe_cell=4, index_cell=7).collect())
         assert a == b
+        if metric == S.HAMMING:
+            for width, radius in ((4, 0), (4, 6), (2, 40)):
+                banded = S.topk_join_banded(probes, idx, band_width=width, radius=radius, index_cell=5)
+                assert sorted(banded.collect()) == a
         # brute force
         want = []
         for p in range(15):
