@@ -47,15 +47,13 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse.
 
     Jobs write their intermediate and output tables below it, never to a
     machine-local temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+    root = (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
