@@ -64,8 +64,9 @@ def mixed_documents(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed
     A token is a run of characters other than white space. The draw follows a hash
     of ``seed`` and the id (the text, without an id), so it is the same in every
     run, and repeated rows stay or go together. Null sources and languages are
-    groups of their own. Texts without tokens carry no weight and go. Columns named like the three
-    results are replaced.
+    groups of their own. Texts without tokens carry no weight; they are drawn like
+    the others of their cell, and a cell that holds nothing else goes. Columns
+    named like the three results are replaced.
     """
     names = [c for c in docs.columns if c not in ("topic", "tokens", "probability")]
     kinds = {c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in ("source", "lang")}
