@@ -3,8 +3,10 @@
 The memory tools accept a value when Python's reader does: white space around
 the value, ``NaN`` and infinities as numbers and repeated keys (last value
 wins) are accepted; trailing text, empty text and single quotes are not.
-Spark's JSON readers differ on each of these points, so these few helpers are
+Spark's JSON readers differ on each of these points, so these rules are
 Arrow-batched pandas UDFs: one call per batch of rows, no per-row JVM round trip.
+A value nested deeper than the reader can follow is invalid. Content blocks need
+none of this and are cleaned with built-in functions.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import json
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -26,7 +29,7 @@ def _status(text) -> str:
         return INVALID_JSON
     try:
         value = json.loads(text)
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return INVALID_JSON
     return OK if isinstance(value, dict) else NOT_OBJECT
 
@@ -46,7 +49,7 @@ def _canonical(text):
         return None
     try:
         return json.dumps(json.loads(text))
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return None
 
 
@@ -61,37 +64,21 @@ def canonical_json(col: Column) -> Column:
     return _canonical_json(col)
 
 
-def _clean_blocks(text):
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except (ValueError, TypeError):
-        return text
-    if not isinstance(value, list):
-        return text
-    out = []
-    for block in value:
-        if isinstance(block, dict):
-            if block.get("type") == "text":
-                out.append({"type": "text", "text": block.get("text", "")})
-            else:
-                out.append({k: v for k, v in block.items() if k != "id"})
-        else:
-            out.append(block)
-    return json.dumps(out)
-
+def sanitize_blocks(text: Column) -> Column:
+    """A JSON array of content blocks as a model API accepts it.
 
-@pandas_udf(StringType())
-def _sanitize_blocks(texts: pd.Series) -> pd.Series:
-    return pd.Series([_clean_blocks(t) for t in texts], dtype="object")
-
-
-def sanitize_blocks(col: Column) -> Column:
-    """Clean a JSON array of content blocks for a model API.
-
-    Text blocks keep exactly ``type`` and ``text`` (``""`` when absent); other
-    objects lose ``id``; non-objects and non-array texts stay as they are.
+    Text blocks keep ``type`` and ``text`` only (``""`` where it is missing), and
+    other objects lose ``id``. All else stays, also a text that is no JSON array.
     """
-    return _sanitize_blocks(col)
-
+    def block(written: Column, value: Column) -> Column:
+        fields = F.from_json(written, "map<string,variant>")
+        words = F.coalesce(F.to_json(fields["text"]), F.lit('""'))
+        return (F.when(~F.schema_of_variant(value).startswith("OBJECT"), F.to_json(value))
+                .when(F.try_variant_get(value, "$.type", "string") == "text",
+                      F.concat(F.lit('{"type": "text", "text": '), words, F.lit("}")))
+                .otherwise(F.to_json(F.map_filter(fields, lambda name, _: name != "id"))))
+
+    # the same elements twice: as written, which keeps the order of keys, and as typed values
+    blocks = F.zip_with(F.from_json(text, "array<string>"), F.from_json(text, "array<variant>"), block)
+    is_array = F.schema_of_variant(F.try_parse_json(text)).startswith("ARRAY")
+    return F.coalesce(F.when(is_array, F.concat(F.lit("["), F.array_join(blocks, ", "), F.lit("]"))), text)

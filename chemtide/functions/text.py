@@ -14,11 +14,6 @@ def trim_ws(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_WS, "")
 
 
-def is_blank(col: Column) -> Column:
-    """True for null, empty or all-white-space text."""
-    return col.isNull() | (trim_ws(col) == "")
-
-
 def non_empty(col: Column) -> Column:
     """The value when it is a non-empty string, else null."""
     return F.when(col.isNotNull() & (col != ""), col)

@@ -16,6 +16,7 @@ from chemtide.sources.tables import work_partitions
 
 COMPOUND_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "reactive", "purchasable",
                     "tranche_name", "SPS", "FractionCSP3", "RingCount", "ecfp"]
+SEARCH_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "purchasable"]
 CHANGE_TYPES = ("insert", "update_preimage", "update_postimage", "delete")
 
 
@@ -64,25 +65,31 @@ def index_rows(compounds: DataFrame, n_bits: int = FP.N_BITS) -> DataFrame:
     return rows.filter(usable_fingerprint("ecfp", n_bits))
 
 
-def pack_index(index: DataFrame, id_col: str = "zinc_id", fp_col: str = "ecfp",
-               n_bits: int = FP.N_BITS) -> DataFrame:
-    """``(id, words, popcount)`` for the search kernels."""
-    packed = FP.with_words(index.select(F.col(id_col).alias("id"), F.col(fp_col)), fp_col,
-                           n_bits=n_bits)
-    return packed.select("id", "words", FP.words_popcount(F.col("words")).alias("popcount"))
+def index_candidates(compounds: DataFrame, n_bits: int = FP.N_BITS) -> DataFrame:
+    """One row per ``zinc_id`` with all columns, packed words, ``reason`` and ``_conflict``.
 
+    ``reason`` says why a row cannot be searched (null: it can), ``_conflict``
+    whether its id carries two different rows, usable or not.
+    """
+    rows = one_row_per_key(compounds.select(*COMPOUND_COLUMNS), with_conflicts=True)
+    packed = FP.with_words(rows.withColumn("reason", index_exclusion_reason("ecfp", n_bits)), "ecfp", n_bits=n_bits)
+    return packed.withColumn("popcount", FP.words_popcount(F.col("words")))
 
-def build_index(compounds: DataFrame, n_bits: int = FP.N_BITS) -> tuple[DataFrame, DataFrame]:
-    """Index rows plus a report of the rows left out.
 
-    Returns ``(index_with_conflict_flag, excluded)``: the first has a
-    ``_conflict`` column to be checked by the caller (one zinc_id with two
-    different rows); ``excluded`` holds ``zinc_id`` and ``reason``.
+def search_candidates(compounds: DataFrame, n_bits: int = FP.N_BITS) -> DataFrame:
+    """As ``index_candidates``, with only the columns that a search returns.
+
+    Fingerprints are packed while the catalog is read, so 128 bytes of each are
+    shuffled and not 4 KB.
     """
-    rows = one_row_per_key(compounds.select(*COMPOUND_COLUMNS), with_conflicts=True)
-    reason = index_exclusion_reason("ecfp", n_bits)
-    excluded = rows.filter(reason.isNotNull()).select("zinc_id", reason.alias("reason"))
-    return rows.filter(reason.isNull()), excluded
+    scanned = compounds.select(
+        *SEARCH_COLUMNS, F.xxhash64(*COMPOUND_COLUMNS).alias("_row"),
+        index_exclusion_reason("ecfp", n_bits).alias("reason"), "ecfp")
+    slim = FP.with_words(scanned, "ecfp", n_bits=n_bits).drop("ecfp")
+    kept = [*SEARCH_COLUMNS, "reason", "words"]
+    rows = slim.groupBy("zinc_id").agg(
+        F.first(F.struct(*kept)).alias("r"), (F.min("_row") != F.max("_row")).alias("_conflict"))
+    return rows.select("r.*", "_conflict").withColumn("popcount", FP.words_popcount(F.col("words")))
 
 
 # ---------------------------------------------------------------------------

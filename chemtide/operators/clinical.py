@@ -90,18 +90,16 @@ def cancer_rates(clean: DataFrame, by: Sequence[str] = ("country", "cancer_type"
     population is summed once per stratum, not once per type.
     """
     by = list(by)
+    if "cancer_type" not in by:
+        strata = dict.fromkeys([*by, "country", "year", "sex", "age_group"])
+        clean = clean.groupBy(*strata).agg(
+            F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.max("population").alias("population"))
     sums = clean.groupBy(*by).agg(
         F.sum("cases").alias("cases"),
         F.sum("deaths").alias("deaths"),
         F.sum(F.when(F.col("deaths").isNotNull(), F.col("population"))).alias("_pop_d"),
         F.sum("population").alias("population"),
     )
-    if "cancer_type" not in by:
-        strata = (clean.select(*by, "sex", "age_group",
-                               *[c for c in ("country", "year") if c not in by], "population")
-                  .dropDuplicates())
-        pop = strata.groupBy(*by).agg(F.sum("population").alias("population"))
-        sums = sums.drop("population").join(pop, by)
     return sums.select(
         *by,
         F.col("cases").cast("bigint").alias("cases"),

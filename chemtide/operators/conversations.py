@@ -65,9 +65,10 @@ def request_messages(requests: DataFrame) -> DataFrame:
 
 
 def iso_text(ts: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS[.ffffff]``, the fraction left out when it is zero (session time zone)."""
+    """``YYYY-MM-DDTHH:MM:SS[.ffffff]``, in UTC, the fraction left out when it is zero."""
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    since = F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+    base = F.translate((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string"), " ", "T")
     return F.when(micros == 0, base).otherwise(
         F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
@@ -124,9 +125,11 @@ def replace_placeholder_ids(json_text: Column, real_id: Column,
     """Replace every JSON string value starting with ``prefix`` by ``real_id``, at any depth.
 
     Works on the JSON text: a quoted string that starts with the prefix and is
-    not followed by ``:`` (which would make it a key) is replaced whole.
+    not followed by ``:`` (which would make it a key) is replaced whole. A quote
+    after a backslash stands inside a text, such as JSON within JSON, and opens
+    no value.
     """
-    pattern = r'"' + prefix + r'(?:[^"\\]|\\.)*"(?!\s*:)'
+    pattern = r'(?<!\\)"' + prefix + r'(?:[^"\\]|\\.)*"(?!\s*:)'
     quoted = F.concat(F.lit('"'), F.regexp_replace(real_id, r'(["\\])', r'\\$1'), F.lit('"'))
     return F.regexp_replace(json_text, F.lit(pattern), quoted)
 

@@ -213,7 +213,8 @@ def number_items(rows: DataFrame, calls: DataFrame | None = None,
     """Output slots and finished items.
 
     Returns ``(numbers, finalized)``: ``numbers`` has one row per output index
-    taken (``request_id, output_index, seq, kind``); ``finalized`` is
+    taken (``request_id, output_index, seq, sub, kind``, ``sub`` being the place
+    within the row); ``finalized`` is
     ``update_items`` with ``output_index`` (null for tool outputs).
     """
     calls = calls if calls is not None else assemble_tool_calls(rows)
@@ -239,7 +240,7 @@ def number_items(rows: DataFrame, calls: DataFrame | None = None,
     numbered = exclusive_running_sums(takers, "request_id", ["seq", "sub"],
                                       {"output_index": F.lit(1)})
     numbers = numbered.select("request_id", F.col("output_index").cast("int").alias("output_index"),
-                              "seq", "kind")
+                              "seq", "sub", "kind")
     own = numbered.select("request_id", "seq", F.col("sub").alias("pos"),
                           F.col("output_index").alias("_own"))
     via_open = matched.join(
@@ -366,8 +367,9 @@ def response_events(rows: DataFrame) -> DataFrame:
     frags = fragments(rows).join(
         calls.select("request_id", "epoch", "idx", "first_seq", "first_fpos"), ["request_id", "epoch", "idx"])
     call_numbers = numbers.filter(F.col("kind") == "function_call").select(
-        "request_id", F.col("seq").alias("first_seq"), F.col("output_index").alias("_oi"))
-    frag_calls = frags.join(call_numbers, ["request_id", "first_seq"], "left")
+        "request_id", F.col("seq").alias("first_seq"), F.col("sub").alias("first_fpos"),
+        F.col("output_index").alias("_oi"))
+    frag_calls = frags.join(call_numbers, ["request_id", "first_seq", "first_fpos"], "left")
     opening = (F.col("seq") == F.col("first_seq")) & (F.col("fpos") == F.col("first_fpos"))
     frag_ev = F.concat(
         F.when(opening, F.array(ev(0, "response.output_item.added", F.col("_oi"), F.lit("function_call"))))

@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, data_dir)``. Jobs that build tables write them
 below the session's checkpoint folder and read them back, which also cuts
-the lineage before the search grid reuses the index.
+the lineage before the search grid reuses the index. Searches take the folder
+of an existing index as ``index_dir``, so it is built once and used often.
 """
 
 from __future__ import annotations
@@ -23,28 +24,32 @@ def _compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "compounds")
 
 
-SEARCH_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "purchasable"]
-
-
 def build_index_table(spark: SparkSession, compounds: DataFrame, out_dir: str,
                       full: bool = True) -> DataFrame:
-    """Write the index and the exclusion report; fail when one zinc_id carries two different rows.
+    """Write the index to ``out_dir``; fail when one zinc_id carries two different rows.
 
     ``full`` keeps the eleven synced columns next to the packed words; without
-    it only the hit fields, words and popcount are written (about a
-    thirtieth of the size), which is all a search reads.
+    it only what a search reads is written, about a thirtieth of the size. Rows
+    that cannot be searched stay in the table with their ``reason``.
     """
-    rows, excluded = CAT.build_index(compounds)
-    write_table(excluded, f"{out_dir}/index_excluded")
-    packed = FP.with_words(rows, "ecfp").withColumn("popcount", FP.words_popcount(F.col("words")))
-    if not full:
-        packed = packed.select(*SEARCH_COLUMNS, "words", "popcount", "_conflict")
-    write_table(packed, f"{out_dir}/index")
-    index = spark.read.parquet(f"{out_dir}/index")
-    if index.filter(F.col("_conflict")).limit(1).count():
-        bad = [r["zinc_id"] for r in index.filter(F.col("_conflict")).select("zinc_id").limit(5).collect()]
+    rows = CAT.index_candidates(compounds) if full else CAT.search_candidates(compounds)
+    written = spark.read.parquet(write_table(rows, f"{out_dir}/index"))
+    bad = [r["zinc_id"] for r in written.filter("_conflict").select("zinc_id").limit(5).collect()]
+    if bad:
         raise CAT.DuplicateKeyError(f"zinc_id with two different rows: {bad}")
-    return index.drop("_conflict")
+    write_table(written.groupBy("reason").count(), f"{out_dir}/index_summary")
+    return _searchable(written)
+
+
+def _searchable(written: DataFrame) -> DataFrame:
+    return written.filter("reason IS NULL").drop("reason", "_conflict")
+
+
+def search_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The search index in ``index_dir``, built there from the catalog only if it is not there yet."""
+    if index_dir and path_exists(spark, f"{index_dir}/index_summary/_SUCCESS"):
+        return _searchable(spark.read.parquet(f"{index_dir}/index"))
+    return build_index_table(spark, _compounds(spark, data_dir), index_dir or run_folder(spark, "index"), full=False)
 
 
 def build_similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +58,6 @@ def build_similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.select(*CAT.COMPOUND_COLUMNS)
 
 
-def _packed_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_index_table(spark, _compounds(spark, data_dir), run_folder(spark, "index"), full=False)
-
-
 def backfill_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``ecfp`` to the catalog only when it is missing; otherwise write nothing."""
     from chemtide.operators.molecules import add_fingerprints
@@ -138,7 +139,7 @@ def _first_valid_probe(spark: SparkSession, data_dir: str) -> str:
 
 
 def search_one_fingerprint(spark: SparkSession, data_dir: str, bitstring: str | None = None,
-                           k: int = DEFAULT_K) -> DataFrame:
+                           k: int = DEFAULT_K, index_dir: str | None = None) -> DataFrame:
     """Top-k catalog compounds for one bitstring (by default, the first logged valid probe)."""
     b = bitstring if bitstring is not None else _first_valid_probe(spark, data_dir)
     cols = ["rank", "zinc_id", "smiles", "mwt", "logp", "purchasable", "distance", "error"]
@@ -148,7 +149,7 @@ def search_one_fingerprint(spark: SparkSession, data_dir: str, bitstring: str |
             [(0, None, None, None, None, None, None, err)],
             "rank int, zinc_id string, smiles string, mwt double, logp double, purchasable string,"
             " distance int, error string")
-    index = _packed_index(spark, data_dir)
+    index = search_index(spark, data_dir, index_dir)
     top = S.search_one(index.select(F.col("zinc_id").alias("id"), "words"), b, k)
     details = index.select(F.col("zinc_id").alias("id"), "smiles", "mwt", "logp", "purchasable")
     return top.join(details, "id").select(
@@ -156,17 +157,17 @@ def search_one_fingerprint(spark: SparkSession, data_dir: str, bitstring: str |
         "distance", F.lit(None).cast("string").alias("error")).select(*cols)
 
 
-def probe_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def probe_similarity_join(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Every logged probe answered: k nearest compounds by Hamming distance, or its error row."""
-    index = _packed_index(spark, data_dir)
+    index = search_index(spark, data_dir, index_dir)
     good, bad = S.probe_table(read_table(spark, data_dir, "probes"), DEFAULT_K)
     hits = S.topk_join(good, index.select(F.col("zinc_id").alias("id"), "words", "popcount"))
     return S.hits_with_details(hits, index, bad)
 
 
-def tanimoto_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def tanimoto_similarity_join(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Top-k compounds per valid probe by Tanimoto similarity."""
-    index = _packed_index(spark, data_dir)
+    index = search_index(spark, data_dir, index_dir)
     good, _ = S.probe_table(read_table(spark, data_dir, "probes"), DEFAULT_K)
     hits = S.topk_join(good, index.select(F.col("zinc_id").alias("id"), "words", "popcount"),
                        metric=S.TANIMOTO)
@@ -174,23 +175,24 @@ def tanimoto_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("score").alias("tanimoto"))
 
 
-def approx_probe_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_probe_similarity_join(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Nearest compounds of every valid probe as the vector index serves them.
 
     Served by the exact grid (recall 1). ``search.topk_join_banded`` is the
     popcount-banded alternative; on catalogs whose k-th neighbours lie far
     away it falls back to the grid for most probes and is slower.
     """
-    index = _packed_index(spark, data_dir)
+    index = search_index(spark, data_dir, index_dir)
     good, _ = S.probe_table(read_table(spark, data_dir, "probes"), DEFAULT_K)
     hits = S.topk_join(good, index.select(F.col("zinc_id").alias("id"), "words", "popcount"))
     return hits.select("probe_id", "rank", F.col("id").alias("zinc_id"),
                        F.col("score").cast("int").alias("distance"))
 
 
-def catalog_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def catalog_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
+                              index_dir: str | None = None) -> DataFrame:
     """The k nearest index compounds of every index compound (itself included)."""
-    index = _packed_index(spark, data_dir)
+    index = search_index(spark, data_dir, index_dir)
     probes = index.select(F.col("zinc_id").alias("_zid"), "words", "popcount")
     # Probe ids are bigint in the kernel: number the index rows and map back.
     numbered = probes.withColumn("probe_id", F.xxhash64("_zid"))
@@ -203,9 +205,9 @@ def catalog_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAU
         F.col("score").cast("int").alias("distance"))
 
 
-def compare_fingerprint_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_fingerprint_pairs(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Each probe's relayed bitstring against the stored fingerprints of the same SMILES."""
-    index = _packed_index(spark, data_dir)
+    index = search_index(spark, data_dir, index_dir)
     probes = read_table(spark, data_dir, "probes")
     p = FP.with_words(
         probes.filter(F.col("smiles").isNotNull() & FP.bitstring_is_valid(F.col("bitstring")))

@@ -30,13 +30,21 @@ def test_sync_rerun_changes_nothing(spark, sf_tiny, tmp_path):
     assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
 
 
-def test_duplicate_key_fails(spark, tmp_path):
-    # Made-up catalog rows: one id with two different rows.
+@pytest.mark.parametrize("full", [True, False])
+@pytest.mark.parametrize("second", [[0.0] * 1024, None])
+def test_duplicate_key_fails(spark, tmp_path, full, second):
+    # Made-up catalog rows: one id with two different rows, of which one may be of no use to a search.
     rows = [("Z1", "C", 1.0, 0.0, "clean", "x", "t", 0.1, 0.1, 0, [0.0] * 1024),
-            ("Z1", "CC", 1.0, 0.0, "clean", "x", "t", 0.1, 0.1, 0, [0.0] * 1024)]
+            ("Z1", "CC", 1.0, 0.0, "clean", "x", "t", 0.1, 0.1, 0, second)]
     df = spark.createDataFrame(rows, "zinc_id string, smiles string, mwt double, logp double,"
                                      " reactive string, purchasable string, tranche_name string,"
                                      " SPS double, FractionCSP3 double, RingCount bigint,"
                                      " ecfp array<float>")
     with pytest.raises(CAT.DuplicateKeyError):
-        P.build_index_table(spark, df, str(tmp_path / "idx"))
+        P.build_index_table(spark, df, str(tmp_path / "idx"), full=full)
+
+
+def test_searches_use_an_existing_index(spark, sf_tiny, tmp_path):
+    folder = str(tmp_path / "index")
+    built = P.search_index(spark, sf_tiny, folder).count()
+    assert P.search_index(spark, str(tmp_path / "no catalog"), folder).count() == built > 0

@@ -43,6 +43,7 @@ def test_rollup_without_type_counts_population_once(spark):
     out = C.cancer_rates(df, by=["country", "year"]).collect()[0]
     assert out["population"] == 1000 and out["cases"] == 40
     assert out["incidence_per_100k"] == pytest.approx(4000.0)
+    assert out["mortality_per_100k"] == pytest.approx(300.0)
 
 
 def test_quarantine_reasons(spark):

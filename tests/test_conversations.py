@@ -58,31 +58,20 @@ def test_merge_and_state(spark, d):
         assert [m["message_id"] for m in s["messages"]] == [g["message_id"] for g in mine]
 
 
-def _clean(text):
-    v = json.loads(text)
-    out = []
-    for b in v:
-        if isinstance(b, dict):
-            out.append({"type": "text", "text": b.get("text", "")} if b.get("type") == "text"
-                       else {k: x for k, x in b.items() if k != "id"})
-        else:
-            out.append(b)
-    return out
-
-
-def test_sanitize(spark, d):
+def test_cleaning_touches_tool_arrays_only(spark, d):
     got = {(r["message_id"], r["seq"]): r["blocks_json"] for r in P.sanitize_tool_messages(spark, d).collect()}
     for r in spark.read.parquet(f"{d}/thread_messages.parquet").collect():
-        g = got[(r["message_id"], r["seq"])]
-        text = r["blocks_json"]
-        try:
-            is_array = r["role"] == "tool" and isinstance(json.loads(text), list)
-        except (TypeError, ValueError):
-            is_array = False
-        if is_array:
-            assert json.loads(g) == _clean(text)
-        else:
-            assert g == text
+        new, old = got[(r["message_id"], r["seq"])], r["blocks_json"]
+        if r["role"] != "tool" or not (old or "").startswith("["):
+            assert new == old
+            continue
+        for a, b in zip(json.loads(old), json.loads(new), strict=True):
+            if not isinstance(a, dict):
+                assert a == b
+            elif a.get("type") == "text":
+                assert list(b) == ["type", "text"] and b["text"] == a.get("text", "")
+            else:
+                assert "id" not in b and b | {"id": 0} == a | {"id": 0}
 
 
 def test_sanitize_fixture(spark):
@@ -102,6 +91,23 @@ def test_timestamps(spark, d):
     assert whole["current_time"] == "2026-03-04T05:06:07"
 
 
+def test_timestamps_are_utc_in_any_session_zone(spark, d):
+    now, zone = dt.datetime(2026, 7, 1, 23, 30, tzinfo=dt.timezone.utc), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert P.request_timestamps(spark, d, now).first()["current_time"] == "2026-07-01T23:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_placeholder_in_nested_json_text_stays(spark):
+    # made-up event whose text holds JSON
+    inner = json.dumps({"id": "resp_placeholder_1", "next": "kept"})
+    df = spark.createDataFrame([(json.dumps({"text": inner, "id": "resp_placeholder_1"}), "resp_9")], "j string, real string")
+    out = json.loads(df.select(CV.replace_placeholder_ids(df.j, df.real)).first()[0])
+    assert out == {"text": inner, "id": "resp_9"}
+
+
 def test_placeholder_replacement(spark):
     # Made-up event JSON: a key and values starting with the placeholder prefix.
     df = spark.createDataFrame([('{"id": "resp_placeholder_ab", "x": "x resp_placeholder_ab",'

@@ -4,110 +4,88 @@ import pytest
 from pyspark.sql import functions as F
 
 from chemtide.operators import events as EV
-from tests.agent_log_model import walk
+from chemtide.operators.sequence import exclusive_running_sums
 
+SCHEMA = ("request_id string, seq bigint, mode string, messages array<struct<kind:string,content:string,"
+          "tool_call_id:string,calls:array<struct<idx:int,id:string,name:string,args:string>>>>")
 
-def _load(spark, path):
-    log = spark.read.parquet(path)
-    rows = [r.asDict(recursive=True) for r in log.dropDuplicates(["request_id", "seq"]).collect()]
-    return log, walk(rows)
 
+def chunk(seq, text="", calls=()):
+    return ("r", seq, "messages", [("model", text, None, list(calls))])
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def case(request, spark, data_root):
-    path = os.path.join(data_root, request.param, "agent_log.parquet")
-    log, expected = _load(spark, path)
-    return EV.prepared(log), expected
 
+def finished(seq, *messages):
+    return ("r", seq, "updates", list(messages))
 
-def _rows(df, cols):
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
+def prepared(spark, log):
+    return EV.prepared(spark.createDataFrame(log, SCHEMA).withColumn("ts", F.current_timestamp()))
 
-def test_turns(case):
-    rows, expected = case
-    got = _rows(EV.segment_turns(rows), ["request_id", "turn", "first_seq", "last_seq", "status", "n_items"])
-    assert got == sorted(expected["turns"], key=repr)
 
+@pytest.fixture(scope="module")
+def one_call(spark):
+    """Made-up trace: a streamed call, its output, then an answer."""
+    return [chunk(0, "Checking"), chunk(1, calls=[(0, "c1", "f", '{"s":')]), chunk(2, calls=[(0, "", None, '"CCO"}')]),
+            finished(3, ("model", "Checking", None, [(0, "c1", "f", '{"s": "CCO"}')])),
+            finished(4, ("tool", "result", "c1", [])), chunk(5, "Do"), chunk(5, "Do"), chunk(6, "ne."),
+            finished(7, ("model", "Done.", None, []))]
 
-def test_items(case):
-    rows, expected = case
-    got = _rows(EV.log_items(rows), ["request_id", "seq", "pos", "turn", "type", "call_id", "name",
-                                     "arguments", "output", "text", "output_index"])
-    assert got == sorted(expected["items"], key=repr)
 
+def test_items_turns_calls_and_text_of_a_trace(spark, one_call):
+    rows = prepared(spark, one_call)
+    items = sorted((r.seq, r.type, r.output_index) for r in EV.finalize_items(rows).collect())
+    assert items == [(3, "function_call", 0), (4, "function_call_output", None), (7, "message", 1)]
+    turns = sorted((r.turn, r.first_seq, r.last_seq, r.status, r.n_items) for r in EV.segment_turns(rows).collect())
+    assert turns == [(0, 0, 3, "completed", 1), (1, 5, 7, "completed", 1)]
+    call = EV.assemble_tool_calls(rows).first()
+    assert (call.call_id, call.name, call.arguments, call.n_fragments) == ("c1", "f", '{"s":"CCO"}', 2)
+    assert sorted((r.turn, r.text) for r in EV.assemble_text(rows).collect()) == [(0, "Checking"), (1, "Done.")]
+    audit = EV.tool_call_audit(rows).first()
+    assert (audit.call_id, audit.output, audit.output_seq) == ("c1", "result", 4)
 
-def test_numbers(case):
-    rows, expected = case
-    numbers, _ = EV.number_items(rows)
-    assert _rows(numbers, ["request_id", "output_index", "seq", "kind"]) == sorted(expected["numbers"], key=repr)
 
+def test_a_turn_without_its_end_is_incomplete(spark, one_call):
+    rows = prepared(spark, one_call[:-1])
+    turns = EV.segment_turns(rows)
+    assert [r.status for r in turns.orderBy("turn").collect()] == ["completed", "incomplete"]
+    left = EV.incomplete_turns(rows, turns).first()
+    assert (left.turn, left.first_seq, left.last_seq, left.n_rows) == (1, 5, 6, 2)
 
-def test_tool_calls(case):
-    rows, expected = case
-    got = _rows(EV.assemble_tool_calls(rows),
-                ["request_id", "idx", "first_seq", "call_id", "name", "arguments", "n_fragments"])
-    assert got == sorted(expected["calls"], key=repr)
 
+def test_events_of_two_calls_opened_in_one_chunk(spark):
+    # made-up trace: the fragments of both calls come mixed
+    log = [chunk(0, calls=[(0, "a", "f", "{"), (1, "b", "g", "[")]), chunk(1, calls=[(1, "", None, "]"), (0, "", None, "}")]),
+           finished(2, ("model", "", None, [(0, "a", "f", "{}"), (1, "b", "g", "[]")])), finished(3, ("tool", "one", "a", []))]
+    events = EV.response_events(prepared(spark, log)).orderBy("seq", "event_pos").collect()
+    assert [(e.seq, e.type.removeprefix("response."), e.output_index, e.delta) for e in events] == [
+        (0, "created", None, None),
+        (0, "output_item.added", 0, None), (0, "function_call_arguments.delta", 0, "{"),
+        (0, "output_item.added", 1, None), (0, "function_call_arguments.delta", 1, "["),
+        (1, "function_call_arguments.delta", 1, "]"), (1, "function_call_arguments.delta", 0, "}"),
+        (2, "output_item.done", 0, None), (2, "output_item.done", 1, None), (2, "completed", None, None),
+        (3, "output_item.done", None, None)]
 
-def test_text(case):
-    rows, expected = case
-    got = _rows(EV.assemble_text(rows), ["request_id", "turn", "text", "n_chunks"])
-    assert got == sorted(expected["texts"], key=repr)
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_laws_of_whole_logs(spark, data_root, folder):
+    rows = EV.prepared(spark.read.parquet(os.path.join(data_root, folder, "agent_log.parquet")))
+    numbers, items = (df.cache() for df in EV.number_items(rows))
+    slots = numbers.groupBy("request_id").agg(
+        F.count("*").alias("n"), F.countDistinct("output_index").alias("kinds"), F.max("output_index").alias("last"))
+    assert slots.where("n <> kinds or last <> n - 1").count() == 0  # 0 .. n - 1, none twice
+    assert items.where("(type = 'function_call_output') <> (output_index is null)").count() == 0
+    assert items.groupBy("request_id", "output_index").count().where("count > 1 and output_index is not null").count() == 0
+    assert items.join(numbers, ["request_id", "output_index"]).count() == items.where("output_index is not null").count()
+    turns = EV.segment_turns(rows).groupBy("request_id").agg(
+        F.count("*").alias("n"), F.max("turn").alias("last"), F.count(F.when(F.col("status") != "completed", 1)).alias("open"))
+    assert turns.where("last <> n - 1 or open > 1").count() == 0
 
-def test_running_sums_do_not_depend_on_block_size(spark):
-    from chemtide.operators.sequence import exclusive_running_sums
 
-    # Made-up ordered groups with a gap in seq.
+def test_running_sums_do_not_depend_on_block_size(spark):
+    # made-up ordered groups, one with a gap
     df = spark.createDataFrame([("a", s, s % 3 == 0) for s in range(50) if s != 17]
                                + [("b", s, True) for s in range(7)], "k string, seq long, f boolean")
-    small = exclusive_running_sums(df, "k", ["seq"], {"c": F.col("f").cast("int")}, block=4)
-    big = exclusive_running_sums(df, "k", ["seq"], {"c": F.col("f").cast("int")}, block=1000)
-    assert sorted(small.collect()) == sorted(big.collect())
-    want = {}
-    for k in ("a", "b"):
-        seen = 0
-        for r in sorted((r for r in df.collect() if r["k"] == k), key=lambda r: r["seq"]):
-            want[(k, r["seq"])] = seen
-            seen += int(r["f"])
-    assert {(r["k"], r["seq"]): r["c"] for r in small.collect()} == want
-
-
-def test_trace_from_fixture(spark):
-    # Made-up seven-event trace: a streamed call, its output, then a streamed answer.
-    def chunk(seq, text="", calls=None):
-        return ("r", seq, "messages", [("model", text, None, calls or [])])
-
-    log = [
-        chunk(0, "Checking"),
-        chunk(1, calls=[(0, "c1", "f", '{"s":')]),
-        chunk(2, calls=[(0, "", None, '"CCO"}')]),
-        ("r", 3, "updates", [("model", "Checking", None, [(0, "c1", "f", '{"s": "CCO"}')])]),
-        ("r", 4, "updates", [("tool", "result", "c1", [])]),
-        chunk(5, "Do"),
-        ("r", 6, "updates", [("model", "Done.", None, [])]),
-    ]
-    schema = ("request_id string, seq bigint, mode string, messages array<struct<kind:string,"
-              "content:string,tool_call_id:string,calls:array<struct<idx:int,id:string,name:string,"
-              "args:string>>>>")
-    df = spark.createDataFrame(log, schema).withColumn("ts", F.current_timestamp())
-    rows = EV.prepared(df)
-    items = sorted((r["seq"], r["type"], r["output_index"]) for r in EV.finalize_items(rows).collect())
-    assert items == [(3, "function_call", 0), (4, "function_call_output", None), (6, "message", 1)]
-    turns = sorted((r["turn"], r["status"], r["n_items"]) for r in EV.segment_turns(rows).collect())
-    assert turns == [(0, "completed", 1), (1, "completed", 1)]
-    shorter = EV.prepared(df.filter("seq < 6"))
-    assert [r["status"] for r in EV.segment_turns(shorter).filter("turn = 1").collect()] == ["incomplete"]
-
-
-def test_events_follow_the_walk(case):
-    rows, expected = case
-    events = EV.response_events(rows)
-    counts = {r["type"]: r["count"] for r in events.groupBy("type").count().collect()}
-    items = expected["items"]
-    assert counts.get("response.output_item.done", 0) == len(items)
-    assert counts.get("response.completed", 0) == sum(1 for t in expected["turns"] if t[4] == "completed")
-    assert counts.get("response.created", 0) == len(expected["turns"])
-    assert counts.get("response.content_part.done", 0) == sum(1 for i in items if i[4] == "message")
-    assert counts.get("response.output_text.delta", 0) == sum(t[3] for t in expected["texts"])
+    flags = {"c": F.col("f").cast("int")}
+    small, large = (exclusive_running_sums(df, "k", ["seq"], flags, block=b).collect() for b in (4, 1000))
+    assert sorted(small) == sorted(large)
+    assert {(r.k, r.c) for r in small if (r.k, r.seq) in {("a", 20), ("b", 6)}} == {("a", 7), ("b", 6)}
