@@ -57,3 +57,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert M.mixed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tokens_are_runs_between_white_space(spark):
+    texts = [None, "", "  \n ", "one", "  one\ttwo \n\n three. ", "a" * 50_000 + "  b"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(M.count_tokens(F.col("text")).alias("n"))
+    assert [r.n for r in rows.collect()] == [0, 0, 0, 1, 3, 2]
