@@ -14,6 +14,7 @@ import posixpath
 import re
 import uuid
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemtide.llm.store import open_folder, saved, shared_folder
+from chemtide.llm.word_pieces import byte_symbols
 from chemtide.sources.tables import read_table
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 512
 CACHED_PIECES = 300_000
-_SPACE = "\t-\r \x85\xa0  -     　"
-#: A word with the space before it, or white space that no word takes: byte-level BPE never merges across these.
-_PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+#: Letters up to another ASCII character or the end, a word, or white space that no word takes: byte-level BPE
+#: never merges across these. Letters and words take the space before them.
+_PIECE = re.compile(f" ?[{_LETTERS}]++(?![\\x80-\\U0010ffff])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_ONLY_LETTERS = re.compile(f" ?[{_LETTERS}]+")
 
 
 class Encoder(dict):
@@ -39,15 +44,22 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        found = self[piece] = self._encode(piece)
+        found = self[piece] = self._merged(piece) if _ONLY_LETTERS.fullmatch(piece) else self._encode(piece)
         return found
 
+    def _merged(self, word: str) -> bytes:
+        """Ids of letters that need no further split, straight from the merges."""
+        symbols = word.encode().decode("latin-1").translate(self.symbols)
+        return array(self.kind.char, [t.id for t in self.model.tokenize(symbols)]).tobytes()
+
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 

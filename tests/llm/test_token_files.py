@@ -69,3 +69,12 @@ def test_sequences_have_equal_length_and_masks(spark):
 
 def test_empty_table(spark):
     assert T.encode_documents(spark.createDataFrame([], SCHEMA), tokenizer_file()).count() == 0
+
+
+def test_pieces_give_the_ids_of_the_whole_text():
+    encoder = T.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made-up text around the places where words are cut
+    for text in ("don't,'t x'll.'s", "_a_b ,,foo,bar 3rd, x2y", "naïve's ﬁx́,y ²x²,", "a  b,\n\n c's\x1c,d e ",
+                 "一二,aЖb.", "a<|endoftext|>b", "  "):
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text), encoder.kind).tolist() == whole
