@@ -91,35 +91,45 @@ def probe_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return CAT.probe_vectors(read_table(spark, data_dir, "probes"))
 
 
-def _read_state(spark: SparkSession, state_dir: str) -> dict:
+def _read_state(spark: SparkSession, state_dir: str) -> tuple[dict, int]:
+    """The latest state and the number of syncs so far."""
     if not path_exists(spark, state_dir):
-        return {}
-    rows = spark.read.json(state_dir).orderBy(F.col("last_version").desc()).limit(1).collect()
-    return rows[0].asDict() if rows else {}
+        return {}, 0
+    rows = spark.read.json(state_dir)
+    return rows.orderBy(F.desc("last_version"), F.desc("index")).first().asDict(), rows.count()
 
 
 def sync_index(spark: SparkSession, index_path: str, changes: DataFrame,
                out_dir: str) -> tuple[DataFrame, int | None]:
-    """Apply the changes newer than the last applied version and write a new index version.
+    """Apply the changes newer than what each compound has seen and write a new index version.
 
     ``<out_dir>/_state`` records the last applied commit version and the
-    current index folder; a re-run with no newer change returns the current
-    index untouched. Returns the index and the last applied version.
+    current index folder; beside the index lies the last version of each
+    changed compound, so a commit that arrives late still counts. A re-run with
+    no newer change returns the current index untouched. Returns the index and
+    the last applied version.
     """
     state_dir = f"{out_dir}/_state"
-    state = _read_state(spark, state_dir)
+    state, syncs = _read_state(spark, state_dir)
     last = state.get("last_version")
     current_path = state.get("index") or index_path
-    pending = changes if last is None else changes.filter(F.col("_commit_version") > last)
+    seen, pending = changes.select("zinc_id", F.col("_commit_version").alias("_seen")), changes
+    if state:
+        applied = spark.read.parquet(f"{current_path}_applied")
+        seen = seen.unionByName(applied)
+        known = applied.withColumnRenamed("zinc_id", "_id")
+        pending = changes.join(known, F.col("zinc_id").eqNullSafe(F.col("_id")), "left").filter(
+            "_seen is null or _commit_version > _seen").select(changes.columns)
     newest = pending.agg(F.max("_commit_version")).first()[0]
     if newest is None:
         return spark.read.parquet(current_path), last
-    new_index = CAT.apply_changes(spark.read.parquet(current_path), pending)
-    version_dir = f"{out_dir}/index_v{newest}"
-    write_table(new_index, version_dir)
-    spark.createDataFrame([(int(newest), version_dir)], "last_version bigint, index string") \
+    newest = int(max(newest, last or newest))
+    version_dir = f"{out_dir}/index_v{newest}_{syncs:06d}"
+    write_table(CAT.apply_changes(spark.read.parquet(current_path), pending), version_dir)
+    write_table(seen.groupBy("zinc_id").agg(F.max("_seen").alias("_seen")), f"{version_dir}_applied")
+    spark.createDataFrame([(newest, version_dir)], "last_version bigint, index string") \
         .coalesce(1).write.mode("append").json(state_dir)
-    return spark.read.parquet(version_dir), int(newest)
+    return spark.read.parquet(version_dir), newest
 
 
 def sync_similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:

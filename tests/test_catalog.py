@@ -30,6 +30,21 @@ def test_sync_rerun_changes_nothing(spark, sf_tiny, tmp_path):
     assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
 
 
+def test_sync_applies_commits_that_arrive_late(spark, sf_tiny, tmp_path):
+    from chemtide.sources.tables import read_table, write_table
+
+    base = str(tmp_path / "base")
+    write_table(CAT.index_rows(read_table(spark, sf_tiny, "compounds")), base)
+    changes = read_table(spark, sf_tiny, "catalog_changes")
+    # a third of the compounds has all its changes delayed, and those of the others are in first
+    early = changes.where("pmod(hash(zinc_id), 3) > 0")
+    before, _ = P.sync_index(spark, base, early, str(tmp_path / "late"))
+    late, _ = P.sync_index(spark, base, changes, str(tmp_path / "late"))
+    once, _ = P.sync_index(spark, base, changes, str(tmp_path / "once"))
+    rows = sorted(map(str, once.collect()))
+    assert sorted(map(str, late.collect())) == rows != sorted(map(str, before.collect()))
+
+
 @pytest.mark.parametrize("full", [True, False])
 @pytest.mark.parametrize("second", [[0.0] * 1024, None])
 def test_duplicate_key_fails(spark, tmp_path, full, second):
