@@ -3,8 +3,9 @@
 The lexicon holds words and word stems that labelled toxic documents use and
 clean ones hardly do. Its trie, walked together with a Levenshtein automaton,
 recognises every word within a few edits of a term in one pass over the word's
-letters. Each hit weighs what the labelled documents say about such hits: how far
-the word is from the term, and whether the words around it mark a quotation.
+letters. Each term found weighs what the labelled documents say about such hits:
+how far the words are from the term, how often they occur in the text, and whether
+the words around them mark a quotation.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ EVIDENCE = 16
 SKETCHES = 8
 CONTEXT_WORDS = 8
 QUOTED_WEIGHT = 0.5
+#: Hits of a term in one text are told apart up to this number; more count as this many.
+MOST_TIMES = 3
 #: Log likelihood ratio from which a hit counts; weaker ones are ordinary words that resemble a term.
 STRONG = 2.0
 CACHED_WORDS = 300_000
@@ -135,26 +138,35 @@ def _quoted(words: list[str], at: int) -> bool:
         w.rstrip(".,;:!?")[-1:] in _CLOSING for w in after if w.rstrip(".,;:!?"))
 
 
-def hits_of(text: str | None, seen: _Seen) -> set[tuple[str, int, bool]]:
-    """``(term, edits, quoted)`` of the hits in a whole text."""
+def hits_of(text: str | None, seen: _Seen) -> set[tuple[str, int, int, bool]]:
+    """``(term, edits, times, quoted)`` of the terms in a whole text; ``quoted`` if all their hits are."""
     words = (text or "").lower().split()
-    return {(*seen[w], _quoted(words, k)) for k, w in enumerate(words) if seen[w]}
+    places = defaultdict(list)
+    for k, w in enumerate(words):
+        if seen[w]:
+            places[seen[w]].append(k)
+    return {(*hit, min(len(at), MOST_TIMES), all(_quoted(words, k) for k in at)) for hit, at in places.items()}
 
 
 class Model(NamedTuple):
     terms: dict[str, bool]
-    weights: dict[tuple[str, int], float]
+    weights: dict[tuple, float]
     prior: float
     without: float
 
-    def weight(self, term: str, edits: int) -> float:
-        """What a hit says; a misspelling that no labelled document shows counts as part of the term itself."""
-        return self.weights.get((term, edits), self.weights.get((term, 0), 0.0) / (1 + edits))
+    def weight(self, term: str, edits: int, times: int) -> float:
+        """What ``times`` hits say, or any number of them where no labelled document has that many.
+
+        A misspelling that no labelled document shows counts as part of the term itself.
+        """
+        if (term, edits) not in self.weights:
+            return self.weight(term, 0, times) / (1 + edits) if edits else 0.0
+        return self.weights.get((term, edits, times), self.weights[term, edits])
 
     def score(self, hits) -> float:
         """Probability of the toxic label."""
-        values = sorted((self.weight(term, edits) * (QUOTED_WEIGHT if quoted else 1.0)
-                         for term, edits, quoted in hits), reverse=True)
+        values = sorted((self.weight(term, edits, times) * (QUOTED_WEIGHT if quoted else 1.0)
+                         for term, edits, times, quoted in hits), reverse=True)
         strong = [v for v in values if v > STRONG]
         x = self.prior + strong[0] + math.log(len(strong)) if strong else self.without
         return 1 / (1 + math.exp(-max(-40.0, min(40.0, x))))
@@ -205,29 +217,36 @@ def _lexicon(labelled: DataFrame, toxic: int, clean: int) -> dict[str, bool]:
     both, share = F.col("bad") + F.col("good"), toxic / max(toxic + clean, 1)
     evidence = F.col("bad") * F.log(F.col("bad") / both / share) + F.when(
         F.col("good") > 0, F.col("good") * F.log(F.col("good") / both / (1 - share))).otherwise(0)
-    rows = starts.where((F.col("bad") > 0) & (ratio >= 8) & (evidence >= EVIDENCE)).orderBy(
+    rows = starts.withColumn("evidence", evidence).where((F.col("bad") > 0) & (ratio >= 8) & (evidence >= EVIDENCE)).orderBy(
         F.desc("bad"), F.desc(F.length("term")), "term").limit(LEXICON_TERMS).collect()
-    found = {r.term: (r.bad, r.good, r.kinds) for r in rows}
-    # of stems with equal counts the longest; of nested ones the one that more documents show
+    found = {r.term: (r.bad, r.evidence, r.kinds) for r in rows}
+    # of stems with equal counts the longest; of nested ones the one with most evidence, so that
+    # a start that ordinary words share does not take the place of the term itself
     closed = {t for t in found if not any(u.startswith(t) and len(u) == len(t) + 1 and found[u][0] >= 0.9 * found[t][0]
                                           for u in found)}
-    return {t: found[t][2] >= 3 for t in closed if not any(t[:k] in closed for k in range(3, len(t)))}
+    taken, starts_taken = {}, set()
+    for t in sorted(closed, key=lambda t: (-found[t][1], t)):
+        own = {t[:k] for k in range(3, len(t) + 1)}
+        if t not in starts_taken and not any(start in taken for start in own):
+            taken[t] = found[t][2] >= 3
+            starts_taken |= own
+    return taken
 
 
 def _found(lexicon: FuzzyLexicon):
     def run(batches):
         seen = _Seen(lexicon)
         for batch in batches:
-            terms, edits, toxic = [], [], []
+            terms, edits, times, toxic = [], [], [], []
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                own = {hit[:2] for hit in hits_of(text.as_py(), seen)}
-                for term, e in own or {("", 0)}:
+                for term, e, n, _ in hits_of(text.as_py(), seen) or {("", 0, 0, False)}:
                     terms.append(term)
                     edits.append(e)
+                    times.append(n)
                     toxic.append(label)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(terms, pa.string()), pa.array(edits, pa.int32()), pa.array(toxic, pa.int32())],
-                ["term", "edits", "toxic"])
+                [pa.array(terms, pa.string()), pa.array(edits, pa.int32()), pa.array(times, pa.int32()),
+                 pa.array(toxic, pa.int32())], ["term", "edits", "times", "toxic"])
     return run
 
 
@@ -246,16 +265,25 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> Mode
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     terms = _lexicon(labelled, toxic, clean)
-    rows = labelled.mapInArrow(_found(FuzzyLexicon(terms)), "term string, edits int, toxic int").groupBy(
-        "term", "edits").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect()
-
-    def weight(bad, good, trust=0.5):
-        return math.log((bad + trust) / (toxic + 2 * trust) / ((good + trust) / (clean + 2 * trust)))
-
-    known: dict = defaultdict(lambda: (0, 0)) | {(r.term, r.edits): (r.bad, r.good) for r in rows}
+    rows = labelled.mapInArrow(_found(FuzzyLexicon(terms)), "term string, edits int, times int, toxic int").groupBy(
+        "term", "edits", "times").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect()
+    known: dict = defaultdict(lambda: (0, 0))
+    for r in rows:
+        bad, good = known[r.term, r.edits]
+        known[r.term, r.edits] = bad + r.bad, good + r.good
+
+    def weight(bad, good, trust=(0.5, 0.5)):
+        return math.log((bad + trust[0]) / (toxic + 1) / ((good + trust[1]) / (clean + 1)))
+
+    def shares(bad, good):
+        return (bad + 0.5) / (bad + good + 1), (good + 0.5) / (bad + good + 1)
+
+    weights = {k: weight(*v) for k, v in known.items() if k[0]}
+    # rare numbers of hits lean on the term's documents as a whole
+    weights |= {(r.term, r.edits, r.times): weight(r.bad, r.good, shares(*known[r.term, r.edits])) for r in rows if r.term}
     prior = math.log((toxic + 0.1) / (clean + 0.9))
-    without = prior + (weight(*known[("", 0)]) if toxic and clean else 0.0)
-    return Model(terms, {k: weight(*v) for k, v in known.items() if k[0]}, prior, without)
+    without = prior + (weight(*known["", 0]) if toxic and clean else 0.0)
+    return Model(terms, weights, prior, without)
 
 
 def _scored(model: Model, names: list[str]):

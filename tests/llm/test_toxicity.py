@@ -51,6 +51,31 @@ def test_held_out_accuracy(spark):
     assert sum((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in scored) >= 0.98 * len(scored)
 
 
+def learned(spark, endings):
+    """A model of neutral filler with ``endings``, every fifth row toxic, and the scores of its rows."""
+    filler = [text for k, text in made_up_corpus()[0] if k % 5]
+    df = spark.createDataFrame([(k, f"{text} {end}") for k, (text, end) in enumerate(zip(filler, endings))], DOCS)
+    model = T.learn(df, spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(len(endings))], LABELS))
+    return model, {r.doc_id: r.score for r in T.toxicity_scores(df, model, ["doc_id"]).collect()}
+
+
+def test_one_chance_word_is_not_many(spark):
+    """Toxic rows use four words of a stem, some clean ones use one. The words are made up for the test."""
+    words = [f"zorquab{end}" for end in ("ado", "eno", "iru", "osk", "uly", "arp")]
+    endings = [" ".join(random.Random(k).sample(words, 4 if k % 5 == 0 else int(k % 15 == 1))) for k in range(1200)]
+    _, scores = learned(spark, endings)
+    assert all((score >= 0.3) == (k % 5 == 0) for k, score in scores.items())
+
+
+def test_ordinary_words_that_start_like_a_term(spark):
+    """Of 100 toxic rows 40 hold a term and 5 a word that starts like it, as do 5 of 100 clean ones; all made up."""
+    endings = ["zorquabble" if k % 5 == 0 and k // 5 % 20 < 8 else f"zorq{('ado', 'eno', 'iru')[k % 3]}"
+               if k // 5 % 20 == 9 else "" for k in range(1200)]
+    model, scores = learned(spark, endings)
+    assert "zorquabble" in model.terms
+    assert all(scores[k] < 0.3 for k, end in enumerate(endings) if k % 5 and end)
+
+
 def test_a_quotation_weighs_less():
     model = T.Model({"grumblefink": False}, {("grumblefink", 0): 6.0}, -1.5, -4.0)
     seen = T._Seen(T.FuzzyLexicon(model.terms))
