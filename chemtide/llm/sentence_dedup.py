@@ -1,9 +1,10 @@
 """Removal of passages that documents share, by hashes of sentence runs.
 
-From each sentence on, the shortest run of consecutive sentences that is long
-enough is hashed. Runs are joined across all documents; the first occurrence of
-a run, by document id and position, stays, and every sentence under a later one
-goes.
+Of the runs of consecutive sentences that are long enough, the shortest one that
+starts at each sentence and the shortest one that ends there are hashed; together
+they cover every longer run. Runs are joined across all documents; the first
+occurrence of a run, by document id and position, stays, and every sentence under
+a later one goes.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def sentences(words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sentence_runs(words, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first sentence, sentence after the last, hash)`` of each run that is long enough.
+    """``(first sentence, sentence after the last, hash)`` of the shortest runs from and up to each sentence.
 
     A run has ``RUN_WORDS`` words and ``RUN_SENTENCES`` sentences at least; one
     sentence of twice as many words is a run by itself.
@@ -51,10 +52,15 @@ def sentence_runs(words, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
     first = np.arange(n)
     stop = np.searchsorted(bounds, at + RUN_WORDS)
     stop = np.maximum(stop, first + RUN_SENTENCES)
-    stop = np.where(np.diff(bounds) >= 2 * RUN_WORDS, first + 1, stop)
-    last = rows[np.searchsorted(rows, first, "right")]
-    whole = stop <= last
-    first, stop = first[whole], stop[whole]
+    alone = np.diff(bounds) >= 2 * RUN_WORDS
+    stop = np.where(alone, first + 1, stop)
+    end = first + 1
+    begin = np.searchsorted(bounds, bounds[end] - RUN_WORDS, "right") - 1
+    begin = np.where(alone, first, np.minimum(begin, end - RUN_SENTENCES))
+    row = np.searchsorted(rows, first, "right")
+    whole = stop <= rows[row]
+    ends = (begin >= rows[row - 1]) & (stop[begin] != end)  # others are there already
+    first, stop = np.concatenate([first[whole], begin[ends]]), np.concatenate([stop[whole], end[ends]])
     # a hash of the words in order, from running sums, as for the letters of a word
     powers = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(words.hash), _TURN, np.uint64), dtype=np.uint64)])
     back = np.concatenate([np.ones(1, np.uint64), np.cumprod(

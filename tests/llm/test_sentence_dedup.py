@@ -19,20 +19,18 @@ def sentences(text):
 
 
 def expected(rows):
+    """Texts without any sentence of a long enough run, of whatever length, that has occurred before."""
     seen, out = set(), {}
     for doc_id, text in sorted(rows):
         parts, gone = sentences(text), set()
         for k in range(len(parts)):
-            stop = k + 1
-            if len(parts[k][1]) < 2 * S.RUN_WORDS:
-                while stop <= len(parts) and (stop - k < S.RUN_SENTENCES or sum(len(p[1]) for p in parts[k:stop]) < S.RUN_WORDS):
-                    stop += 1
-            if stop > len(parts):
-                continue
-            run = tuple(w for p in parts[k:stop] for w in p[1])
-            if run in seen:
-                gone.update(range(k, stop))
-            seen.add(run)
+            for stop in range(k + 1, len(parts) + 1):
+                run = tuple(w for p in parts[k:stop] for w in p[1])
+                if len(run) < (S.RUN_WORDS if stop - k >= S.RUN_SENTENCES else 2 * S.RUN_WORDS):
+                    continue
+                if run in seen:
+                    gone.update(range(k, stop))
+                seen.add(run)
         bounds = [p[0] for p in parts] + [len(text)]
         left = "".join(text[bounds[k]:bounds[k + 1]] for k in range(len(parts)) if k not in gone)
         out[doc_id] = left if gone else text
@@ -53,6 +51,13 @@ def test_equals_brute_force(spark):
     assert sum(r.n_removed for r in out) > 20
 
 
+def test_copies_with_short_last_sentences_go_whole(spark):
+    text = " ".join(f"word{k}" for k in range(40)) + ". Then six more words stand here. And four at last."
+    out = {r.doc_id: r.text for r in S.without_repeated_passages(
+        spark.createDataFrame([(1, text), (2, text), (3, f"Own start. {text} Own end.")], SCHEMA)).collect()}
+    assert out == {1: text, 2: "", 3: "Own start. Own end."}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     passage = "This made up passage stands in several rows. " * 2 + "It has more than enough words to count as a run, and it ends here."
     rows = [(1, f"Own start. {passage} Own end."), (2, f"{passage} Another end."), (3, None), (4, ""), (5, " \n "),
