@@ -19,7 +19,9 @@ from chemtide.llm.words import SAME, SPACED, mixed, text_slices, words_of
 from chemtide.sources.tables import read_table
 
 RUN_SENTENCES = 2
-RUN_WORDS = 25
+#: Two stock lines in a row, such as a greeting and a license line, reach 21 words in texts that share nothing else.
+RUN_WORDS = 22
+SENTENCE_WORDS = 50
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?")] = True
 _TURN = 0x9E3779B97F4A7C15
@@ -43,7 +45,7 @@ def sentence_runs(words, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
     """``(first sentence, sentence after the last, hash)`` of the shortest runs from and up to each sentence.
 
     A run has ``RUN_WORDS`` words and ``RUN_SENTENCES`` sentences at least; one
-    sentence of twice as many words is a run by itself.
+    sentence of ``SENTENCE_WORDS`` words is a run by itself.
     """
     n = len(at)
     if not n:
@@ -52,7 +54,7 @@ def sentence_runs(words, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
     first = np.arange(n)
     stop = np.searchsorted(bounds, at + RUN_WORDS)
     stop = np.maximum(stop, first + RUN_SENTENCES)
-    alone = np.diff(bounds) >= 2 * RUN_WORDS
+    alone = np.diff(bounds) >= SENTENCE_WORDS
     stop = np.where(alone, first + 1, stop)
     end = first + 1
     begin = np.searchsorted(bounds, bounds[end] - RUN_WORDS, "right") - 1

@@ -26,7 +26,7 @@ def expected(rows):
         for k in range(len(parts)):
             for stop in range(k + 1, len(parts) + 1):
                 run = tuple(w for p in parts[k:stop] for w in p[1])
-                if len(run) < (S.RUN_WORDS if stop - k >= S.RUN_SENTENCES else 2 * S.RUN_WORDS):
+                if len(run) < (S.RUN_WORDS if stop - k >= S.RUN_SENTENCES else S.SENTENCE_WORDS):
                     continue
                 if run in seen:
                     gone.update(range(k, stop))
@@ -58,6 +58,17 @@ def test_copies_with_short_last_sentences_go_whole(spark):
     assert out == {1: text, 2: "", 3: "Own start. Own end."}
 
 
+def test_passages_that_begin_and_end_inside_sentences(spark):
+    """A made up passage of 53 words, of which 23 are in whole sentences, goes; two stock lines of 21 words stay."""
+    part = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    whole = f"{part('b', 12)}. {part('c', 11)}. "
+    stock = f"{part('s', 11)}. {part('t', 10)}."
+    rows = [(k, f"{own} {part('a', 15)}. {whole}{part('d', 15)} {own}. {stock}") for k, own in enumerate(["own", "other"])]
+    out = {r.doc_id: r.text for r in S.without_repeated_passages(spark.createDataFrame(
+        [*rows, (2, f"Third. {stock}")], SCHEMA)).collect()}
+    assert out == {0: rows[0][1], 1: rows[1][1].replace(whole, ""), 2: f"Third. {stock}"}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     passage = "This made up passage stands in several rows. " * 2 + "It has more than enough words to count as a run, and it ends here."
     rows = [(1, f"Own start. {passage} Own end."), (2, f"{passage} Another end."), (3, None), (4, ""), (5, " \n "),
