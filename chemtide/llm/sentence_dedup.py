@@ -4,7 +4,7 @@ Of the runs of consecutive sentences that are long enough, the shortest one that
 starts at each sentence and the shortest one that ends there are hashed; together
 they cover every longer run. Runs are joined across all documents; the first
 occurrence of a run, by document id and position, stays, and every sentence under
-a later one goes.
+a later one goes. Where rows share an id, a hash of the text tells them apart.
 """
 
 from __future__ import annotations
@@ -74,16 +74,17 @@ def sentence_runs(words, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
 
 def _hashed(batches):
     for batch in batches:
-        texts = batch.column(1)
+        texts = batch.column(2)
         for lo, hi in text_slices(texts):
             words = words_of(texts.slice(lo, hi - lo), SPACED, SAME)
             at, rows = sentences(words)
             first, stop, run = sentence_runs(words, at, rows)
             row = np.searchsorted(rows, first, "right") - 1
+            place = pa.array(lo + row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(lo + row)), pa.array((first - rows[row]).astype(np.int32)),
+                [batch.column(0).take(place), batch.column(1).take(place), pa.array((first - rows[row]).astype(np.int32)),
                  pa.array((stop - first).astype(np.int32)), pa.array(run.view(np.int64))],
-                ["doc_id", "sentence", "length", "run"])
+                ["doc_id", "version", "sentence", "length", "run"])
 
 
 def _cut(text_at: int, runs_at: int):
@@ -123,19 +124,23 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with cleaned ``text``, and ``n_sentences`` and ``n_removed`` of each document.
 
     Every row stays, also when all its text is a repetition. Rows that repeat an
-    id are one document. Null texts stay null; rows without an id are left alone.
+    id and its text are one document. Null texts stay null; rows without an id are left alone.
     Columns named like the two counts are replaced.
     """
     docs = docs.drop("n_sentences", "n_removed")
-    runs = saved(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, sentence int, length int, run long"),
+    version = F.xxhash64("text")
+    runs = saved(docs.where("doc_id is not null").select("doc_id", version.alias("version"), "text").mapInArrow(
+        _hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, sentence int, length int, run long"),
         "sentence-runs")
     firsts = saved(runs.groupBy("run").agg(
-        F.min(F.struct("doc_id", "sentence")).alias("first"), F.count("*").alias("times")).where("times > 1").select(
-            "run", F.col("first.doc_id").alias("first_doc"), F.col("first.sentence").alias("first_sentence")), "repeated-runs")
-    later = runs.join(firsts, "run").where("doc_id <> first_doc or sentence <> first_sentence")
-    marked = later.groupBy("doc_id").agg(F.collect_set(F.struct("sentence", "length")).alias("_runs"))
-    rows = docs.join(marked, "doc_id", "left").select(*docs.columns, "_runs")
+        F.min(F.struct("doc_id", "version", "sentence")).alias("first"), F.count("*").alias("times")).where("times > 1"),
+        "repeated-runs")
+    later = runs.join(firsts, "run").where(
+        "doc_id <> first.doc_id or version <> first.version or sentence <> first.sentence")
+    marked = later.groupBy("doc_id", F.col("version").alias("_runs_version")).agg(
+        F.collect_set(F.struct("sentence", "length")).alias("_runs"))
+    rows = docs.withColumn("_runs_version", version).join(marked, ["doc_id", "_runs_version"], "left").select(
+        *docs.columns, "_runs")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return rows.mapInArrow(_cut(docs.columns.index("text"), len(docs.columns)),
                            f"{schema}, n_sentences int, n_removed int")

@@ -69,6 +69,14 @@ def test_passages_that_begin_and_end_inside_sentences(spark):
     assert out == {0: rows[0][1], 1: rows[1][1].replace(whole, ""), 2: f"Third. {stock}"}
 
 
+def test_rows_that_share_only_their_id(spark):
+    passage = "This made up passage stands in two rows. " * 2 + "It has more than enough words to count as a run."
+    other = "This row has the same id but another text. " + " ".join(f"word{k}" for k in range(60)) + ". It stays whole."
+    rows = [(1, passage), (2, f"{passage} End."), (2, other), (2, other)]
+    out = [(r.doc_id, r.text) for r in S.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(out) == sorted([(1, passage), (2, "End."), (2, other), (2, other)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     passage = "This made up passage stands in several rows. " * 2 + "It has more than enough words to count as a run, and it ends here."
     rows = [(1, f"Own start. {passage} Own end."), (2, f"{passage} Another end."), (3, None), (4, ""), (5, " \n "),
