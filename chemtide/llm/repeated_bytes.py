@@ -34,7 +34,8 @@ BLOCK_BYTES = 8 << 20
 _PART = 1 << 20
 _PLACE_BITS = 21
 _COMMON_BITS = 22
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = 0x9E3779B97F4A7C15
+_ODD = np.uint64(_FACTOR)
 _BYTES = np.random.default_rng(7).integers(1, 2**64, 256, dtype=np.uint64)
 
 
@@ -49,10 +50,10 @@ def _text_data(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _stretch_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the ``ANCHOR`` bytes from each position on."""
-    out, size, odd = _BYTES[data], 1, _ODD
+    out, size = _BYTES[data], 1
     while size < ANCHOR:
-        out = out[:-size] * odd + out[size:]
-        size, odd = 2 * size, odd * odd * np.uint64(5)
+        out = out[:-size] * np.uint64(pow(_FACTOR, size, 2**64)) + out[size:]
+        size *= 2
     return mixed(out)
 
 
