@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chemtide.functions import fingerprints as FP
 from chemtide.operators import catalog as CAT
+from chemtide.operators import clusters as C
 from chemtide.operators import search as S
 from chemtide.session import path_exists, run_folder
 from chemtide.sources.tables import read_table, write_table
@@ -215,6 +216,14 @@ def catalog_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAU
         F.col("score").cast("int").alias("distance"))
 
 
+def cluster_compounds(spark: SparkSession, data_dir: str, similarity: float = C.SIMILARITY,
+                      index_dir: str | None = None) -> DataFrame:
+    """The catalog in families of similar fingerprints, each led by one compound."""
+    index = search_index(spark, data_dir, index_dir)
+    families = C.cluster_fingerprints(index.select(F.col("zinc_id").alias("id"), "words"), similarity)
+    return families.withColumnRenamed("id", "zinc_id")
+
+
 def compare_fingerprint_pairs(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Each probe's relayed bitstring against the stored fingerprints of the same SMILES."""
     index = search_index(spark, data_dir, index_dir)
