@@ -8,7 +8,7 @@ words and the popcount, so searches never touch the float arrays again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtide.functions import fingerprints as FP
@@ -24,6 +24,11 @@ class DuplicateKeyError(ValueError):
     """One key carries two different rows."""
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """A hash of whole rows. It skips nulls, so where they stand is hashed as well."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def one_row_per_key(df: DataFrame, key: str = "zinc_id", columns: list[str] | None = None,
                     with_conflicts: bool = False) -> DataFrame:
     """Collapse exact repeats to one row per ``key``.
@@ -37,7 +42,7 @@ def one_row_per_key(df: DataFrame, key: str = "zinc_id", columns: list[str] | No
     # key, and the aggregation (with its per-row hashing) runs in parallel after
     # the shuffle, reusing that partitioning.
     df = df.repartition(work_partitions(df.sparkSession), key)
-    fp = F.xxhash64(*[F.col(c) for c in columns])
+    fp = _row_hash(columns)
     agg = [F.first(F.struct(*[F.col(c) for c in columns])).alias("_r")]
     if with_conflicts:
         agg += [F.min(fp).alias("_lo"), F.max(fp).alias("_hi")]
@@ -83,7 +88,7 @@ def search_candidates(compounds: DataFrame, n_bits: int = FP.N_BITS) -> DataFram
     shuffled and not 4 KB.
     """
     scanned = compounds.select(
-        *SEARCH_COLUMNS, F.xxhash64(*COMPOUND_COLUMNS).alias("_row"),
+        *SEARCH_COLUMNS, _row_hash(COMPOUND_COLUMNS).alias("_row"),
         index_exclusion_reason("ecfp", n_bits).alias("reason"), "ecfp")
     slim = FP.with_words(scanned, "ecfp", n_bits=n_bits).drop("ecfp")
     kept = [*SEARCH_COLUMNS, "reason", "words"]
@@ -132,6 +137,34 @@ def latest_changes(changes: DataFrame, key: str = "zinc_id",
             .select("c.*"))
 
 
+def compound_history(compounds: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of each compound: its columns, ``valid_from`` and ``valid_to`` (null while it holds).
+
+    The rows of ``compounds`` hold from version 0. An insert or post-image starts a state at its
+    version, a delete ends one. If a version has several changes of a compound, its post-image counts
+    before an insert and that before a delete. Only the changes are ordered by version; the catalog's wide rows
+    are joined once with the first change of each compound.
+    """
+    rank = F.array_position(F.array(*map(F.lit, ("update_postimage", "insert", "delete"))), F.col("_change_type"))
+    kept = changes.filter(F.col("_change_type") != "update_preimage")
+    one = kept.groupBy("zinc_id", F.col("_commit_version").alias("valid_from")).agg(
+        F.min_by(F.struct("_change_type", *COMPOUND_COLUMNS), rank).alias("c"))
+    following = F.lead("valid_from").over(Window.partitionBy("zinc_id").orderBy("valid_from"))
+    changed = one.withColumn("valid_to", following).filter("c._change_type <> 'delete'").select(
+        "valid_from", "valid_to", *[f"c.{c}" for c in COMPOUND_COLUMNS])
+    first = kept.groupBy("zinc_id").agg(F.min("_commit_version").alias("valid_to"))
+    base = one_row_per_key(compounds.select(*COMPOUND_COLUMNS)).join(first, "zinc_id", "left").withColumn(
+        "valid_from", F.lit(0).cast("long")).filter("valid_to IS NULL OR valid_to > valid_from")
+    return base.unionByName(changed).select(
+        "zinc_id", "valid_from", "valid_to", *[c for c in COMPOUND_COLUMNS if c != "zinc_id"])
+
+
+def as_of(history: DataFrame, version: int) -> DataFrame:
+    """The catalog as it was at ``version``."""
+    holds = (F.col("valid_from") <= version) & (F.col("valid_to").isNull() | (F.col("valid_to") > version))
+    return history.filter(holds).select(*COMPOUND_COLUMNS)
+
+
 def apply_changes(index: DataFrame, changes: DataFrame, key: str = "zinc_id",
                   n_bits: int = FP.N_BITS) -> DataFrame:
     """Apply a change feed to index rows by primary key.

@@ -203,6 +203,23 @@ def merge_trial_versions(current: DataFrame | None, updates: DataFrame) -> DataF
     return current_trials(combined)
 
 
+def trial_changes(versions: DataFrame) -> DataFrame:
+    """What each version of a trial changes in the one before it.
+
+    Columns: ``trial_id, updated_at, changed`` (names in ascending order), ``old_status, new_status``. Versions
+    that change nothing but ``updated_at``, or only the case or outer spaces of the drug, give no row.
+    """
+    compared = sorted(set(TRIAL_COLUMNS) - {"trial_id", "updated_at"})
+    rows = versions.select(*TRIAL_COLUMNS).dropDuplicates(["trial_id", "updated_at"]).withColumn(
+        "drug", normalize_drug(F.col("drug")))
+    before = F.lag(F.struct(*compared)).over(Window.partitionBy("trial_id").orderBy("updated_at"))
+    rows = rows.withColumn("before", before).filter(F.col("before").isNotNull())
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in compared]))
+    return rows.select("trial_id", "updated_at", changed.alias("changed"), F.col("before.status").alias("old_status"),
+                       F.col("status").alias("new_status")).filter(F.size("changed") > 0)
+
+
 def latest_trials(current: DataFrame, n: int, phase: str | None = None,
                   cancer_type: str | None = None, drug: str | None = None) -> DataFrame:
     """The ``n`` most recently started trials matching the optional filters."""

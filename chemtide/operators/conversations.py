@@ -6,7 +6,7 @@ message, so the history of a thread is merged without any per-request loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtide.functions.json_text import sanitize_blocks
@@ -115,9 +115,38 @@ def thread_state(merged: DataFrame) -> DataFrame:
 def sanitize_tool_messages(messages: DataFrame) -> DataFrame:
     """Clean block content of tool messages; other rows keep ``blocks_json`` as it is."""
     rows = dedup_spread(messages, ["message_id", "seq"])
-    is_tool = (F.col("role") == "tool") & F.col("blocks_json").isNotNull()
-    cleaned = F.when(is_tool, sanitize_blocks(F.col("blocks_json"))).otherwise(F.col("blocks_json"))
-    return rows.select("message_id", "seq", "thread_id", cleaned.alias("blocks_json"))
+    return rows.select("message_id", "seq", "thread_id", clean_blocks().alias("blocks_json"))
+
+
+def clean_blocks() -> Column:
+    """``blocks_json`` of a message, cleaned if ``role`` is ``tool``."""
+    tool_blocks = F.when(F.col("role") == "tool", F.col("blocks_json"))
+    return F.coalesce(sanitize_blocks(tool_blocks), F.col("blocks_json"))
+
+
+def model_inputs(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages that each request sends to the model: its thread's history at that time, then its input.
+
+    Columns: ``request_id, position, message_id, role, content, blocks_json, tool_call_id``. History holds the
+    messages stored before the request's ``received_at``, as edited by then, in the order of their first
+    versions; input items have only a role and content. Blocks are cleaned once per stored row. The join gives
+    one row per request and earlier version, which is about the size of the result; a thread with many requests
+    and messages is split by adaptive execution, as nothing after the join groups by thread.
+    """
+    threads = resolve_thread_ids(requests).filter("source <> 'generated'").join(
+        requests.select("request_id", "received_at"), "request_id")
+    fields = ["role", "content", "blocks_json", "tool_call_id"]
+    stored = dedup_spread(messages, ["message_id", "seq"]).withColumn("blocks_json", clean_blocks())
+    history = (threads.select("request_id", "thread_id", "received_at").join(stored, "thread_id")
+               .filter(F.col("ts") < F.col("received_at"))
+               .groupBy("request_id", "message_id")
+               .agg(F.min("seq").alias("first"), F.max_by(F.struct(*fields), F.col("seq")).alias("m"))
+               .select("request_id", F.lit(0).alias("part"), "first", "message_id", "m.*"))
+    new = request_messages(requests).select(
+        "request_id", F.lit(1).alias("part"), F.col("position").cast("long").alias("first"), "role", "content")
+    order = Window.partitionBy("request_id").orderBy("part", "first", "message_id")
+    return history.unionByName(new, allowMissingColumns=True).select(
+        "request_id", (F.row_number().over(order) - 1).alias("position"), "message_id", *fields)
 
 
 def replace_placeholder_ids(json_text: Column, real_id: Column,
@@ -131,7 +160,8 @@ def replace_placeholder_ids(json_text: Column, real_id: Column,
     """
     pattern = r'(?<!\\)"' + prefix + r'(?:[^"\\]|\\.)*"(?!\s*:)'
     quoted = F.concat(F.lit('"'), F.regexp_replace(real_id, r'(["\\])', r'\\$1'), F.lit('"'))
-    return F.regexp_replace(json_text, F.lit(pattern), quoted)
+    # In the replacement, backslashes and dollar signs need a backslash of their own.
+    return F.regexp_replace(json_text, F.lit(pattern), F.regexp_replace(quoted, r'([\\$])', r'\\$1'))
 
 
 # ---------------------------------------------------------------------------

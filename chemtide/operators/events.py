@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemtide.functions.text import non_empty
+from chemtide.operators.conversations import resolve_thread_ids, resolve_user_ids
 from chemtide.operators.sequence import exclusive_running_sums
 from chemtide.sources.tables import dedup_spread
 
@@ -274,20 +275,47 @@ def tool_call_audit(rows: DataFrame) -> DataFrame:
     """Every finished call with the first later tool output carrying its call id."""
     items = update_items(rows)
     calls = items.filter(F.col("type") == "function_call").select(
-        "request_id", F.col("seq").alias("call_seq"), "j", "call_id", "name", "arguments")
+        "request_id", F.col("seq").alias("call_seq"), "mi", "j", "call_id", "name", "arguments")
     outs = items.filter(F.col("type") == "function_call_output").select(
         "request_id", F.col("call_id").alias("out_call_id"), F.col("seq").alias("output_seq"), "output")
     paired = (calls.filter(F.col("call_id") != "")
               .join(outs, (calls["request_id"] == outs["request_id"])
                     & (calls["call_id"] == outs["out_call_id"])
                     & (outs["output_seq"] > calls["call_seq"]))
-              .groupBy(calls["request_id"], "call_seq", "j")
+              .groupBy(calls["request_id"], "call_seq", "mi", "j")
               .agg(F.min_by(F.struct("output", "output_seq"), F.col("output_seq")).alias("o")))
-    return calls.join(paired, ["request_id", "call_seq", "j"], "left").select(
+    return calls.join(paired, ["request_id", "call_seq", "mi", "j"], "left").select(
         "request_id", "call_seq", F.col("j").cast("int").alias("j"), "call_id", "name", "arguments",
         F.col("o.output").alias("output"), F.col("o.output_seq").alias("output_seq"))
 
 
+def request_traces(classified: DataFrame, requests: DataFrame) -> DataFrame:
+    """One record per request: session, user, times, turns, tool calls and whether it was answered.
+
+    Takes the rows of ``classify``. A turn is open at the end if a chunk comes after the last closing update, so
+    sums and last values are enough, and a very long session is added up before it is shuffled.
+    """
+    closing, chunk = F.col("closes"), F.col("is_chunk")
+    calls = F.aggregate(F.filter("messages", lambda m: m["kind"] == "model"), F.lit(0),
+                        lambda n, m: n + F.size(_calls(m)))
+    sums = classified.groupBy("request_id").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        F.min(F.when(F.col("is_text_chunk"), F.struct("seq", "ts"))).alias("text"),
+        F.count_if(closing).alias("closed"), F.max(F.when(closing, F.struct("seq", "has_calls"))).alias("last"),
+        F.max(F.when(chunk, F.col("seq"))).alias("last_chunk"),
+        F.sum(F.when(F.col("mode") == "updates", calls).otherwise(0)).alias("n_tool_calls"))
+    is_open = F.coalesce(F.col("last_chunk") > F.coalesce(F.col("last.seq"), F.col("last_chunk") - 1), F.lit(False))
+    session = resolve_thread_ids(requests).select(
+        "request_id", F.when(F.col("source") != "generated", F.col("thread_id")).alias("session_id"))
+    users = resolve_user_ids(requests).select("request_id", non_empty(F.col("user_id")).alias("user_id"))
+    waited = (F.unix_micros("text.ts") - F.unix_micros("started_at")) / F.lit(1e6)
+    return session.join(users, "request_id").join(sums, "request_id", "left").select(
+        "request_id", "session_id", "user_id", "started_at", "ended_at", waited.alias("first_text_s"),
+        F.coalesce(F.col("closed") + is_open.cast("long"), F.lit(0)).alias("n_turns"),
+        F.coalesce("n_tool_calls", F.lit(0)).alias("n_tool_calls"),
+        F.coalesce(~is_open & ~F.col("last.has_calls"), F.lit(False)).alias("answered"))
+
+
 def collect_responses(rows: DataFrame, requests: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Per request: its finished items in order (empty when it has none) and its user id."""
     items = update_items(rows)

@@ -85,10 +85,10 @@ def search_memories(state: DataFrame, queries: DataFrame, k: int = 5) -> DataFra
     """Each query's k most similar live memories within its own namespace.
 
     Score: cosine of lower-cased letter-or-digit token counts of the query and
-    of ``value_json`` (0 when either has none). Ties by ``memory_key``. The
-    dot products come from a join on (namespace, token), so only pairs that
-    share a token are multiplied; the candidate list of a query is its
-    namespace's live keys, which the key space bounds, not the log length.
+    of ``value_json`` (0 when either has none). Ties by ``memory_key``, found by
+    comparing squared scores as exact fractions. Only pairs that share a token
+    meet, in a join on (namespace, token); queries with fewer than k such
+    memories are filled up from the first keys of their namespace.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -96,21 +96,24 @@ def search_memories(state: DataFrame, queries: DataFrame, k: int = 5) -> DataFra
          .select("query_id", namespace_id(F.col("user_id")).alias("ns"), "query"))
     qt = _token_counts(q, ["query_id", "ns"], "query")
     mt = _token_counts(state, ["ns", "memory_key"], "value_json")
-    dots = (qt.join(mt.withColumnRenamed("n", "m"), ["ns", "token"])
-            .groupBy("query_id", "memory_key").agg(F.sum(F.col("n") * F.col("m")).alias("dot")))
     qn = qt.groupBy("query_id").agg(F.sum(F.col("n") * F.col("n")).alias("qn"))
     mn = mt.groupBy("ns", "memory_key").agg(F.sum(F.col("n") * F.col("n")).alias("mn"))
-    cands = (q.select("query_id", "ns").join(state.select("ns", "memory_key", "value_json"), "ns")
-             .join(dots, ["query_id", "memory_key"], "left")
-             .join(qn, "query_id", "left")
-             .join(mn, ["ns", "memory_key"], "left"))
-    score = F.when((F.col("qn") > 0) & (F.col("mn") > 0),
-                   F.coalesce(F.col("dot"), F.lit(0)) / F.sqrt(F.col("qn") * F.col("mn"))
-                   ).otherwise(F.lit(0.0))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("memory_key").asc())
-    ranked = cands.withColumn("score", score.cast("double")).withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= k).select(
-        "query_id", F.col("rank").cast("int").alias("rank"), "memory_key", "value_json", "score")
+    dots = (qt.join(mt.withColumnRenamed("n", "m"), ["ns", "token"])
+            .groupBy("query_id", "ns", "memory_key").agg(F.sum(F.col("n") * F.col("m")).alias("dot")))
+    closeness = (F.col("dot") * F.col("dot")).cast("decimal(19,0)") / F.col("mn").cast("decimal(19,0)")
+    hits = dots.join(mn, ["ns", "memory_key"]).select("query_id", "ns", "memory_key", closeness.alias("closeness"))
+    # At most k - 1 of these have a score of their own, so k others are left where there are as many.
+    first = (state.select("ns", "memory_key")
+             .withColumn("_at", F.row_number().over(Window.partitionBy("ns").orderBy("memory_key")))
+             .filter(F.col("_at") < 2 * k).drop("_at"))
+    fill = q.select("query_id", "ns").join(first, "ns").select(
+        "query_id", "ns", "memory_key", F.lit(0).cast(hits.schema["closeness"].dataType).alias("closeness"))
+    cands = hits.unionByName(fill).groupBy("query_id", "ns", "memory_key").agg(F.max("closeness").alias("closeness"))
+    w = Window.partitionBy("query_id").orderBy(F.col("closeness").desc(), F.col("memory_key").asc())
+    best = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    score = F.coalesce(F.sqrt(F.col("closeness").cast("double") / F.col("qn")), F.lit(0.0))
+    return best.join(qn, "query_id", "left").join(state.select("ns", "memory_key", "value_json"), ["ns", "memory_key"]).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "memory_key", "value_json", score.alias("score"))
 
 
 def render_recall(queries: DataFrame, hits: DataFrame) -> DataFrame:

@@ -216,6 +216,12 @@ def catalog_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAU
         F.col("score").cast("int").alias("distance"))
 
 
+def catalog_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All past and present states of the catalog, written as a table that ``catalog.as_of`` reads."""
+    history = CAT.compound_history(_compounds(spark, data_dir), read_table(spark, data_dir, "catalog_changes"))
+    return spark.read.parquet(write_table(history, out_dir or run_folder(spark, "catalog_history")))
+
+
 def cluster_compounds(spark: SparkSession, data_dir: str, similarity: float = C.SIMILARITY,
                       index_dir: str | None = None) -> DataFrame:
     """The catalog in families of similar fingerprints, each led by one compound."""

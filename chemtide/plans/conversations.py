@@ -42,6 +42,11 @@ def thread_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.thread_state(CV.merge_thread_messages(read_table(spark, data_dir, "thread_messages")))
 
 
+def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that each request sends to the model, in order."""
+    return CV.model_inputs(_requests(spark, data_dir), read_table(spark, data_dir, "thread_messages"))
+
+
 def sanitize_tool_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tool messages with block content cleaned for a model API."""
     return CV.sanitize_tool_messages(read_table(spark, data_dir, "thread_messages"))

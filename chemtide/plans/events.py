@@ -52,6 +52,11 @@ def tool_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.tool_call_audit(_rows(spark, data_dir))
 
 
+def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trace record of every request."""
+    return EV.request_traces(EV.classify(read_table(spark, data_dir, "agent_log")), read_table(spark, data_dir, "requests"))
+
+
 def collect_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished items and user id of every request, as the non-streaming endpoint returns them."""
     requests = read_table(spark, data_dir, "requests")

@@ -1,9 +1,13 @@
+import os
+
 import pytest
 
 from chemtide.operators import catalog as CAT
 from chemtide.plans import catalog as P
 from tests.oracle import assert_same_rows
 
+CATALOG = ("zinc_id string, smiles string, mwt double, logp double, reactive string, purchasable string,"
+           " tranche_name string, SPS double, FractionCSP3 double, RingCount long, ecfp array<float>")
 
 @pytest.mark.parametrize("name,sql", [
     ("build_similarity_index", CAT.BUILD_SIMILARITY_INDEX_SQL),
@@ -63,3 +67,36 @@ def test_searches_use_an_existing_index(spark, sf_tiny, tmp_path):
     folder = str(tmp_path / "index")
     built = P.search_index(spark, sf_tiny, folder).count()
     assert P.search_index(spark, str(tmp_path / "no catalog"), folder).count() == built > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_matches_replaying_the_changes(spark, data_root, folder):
+    d, state, want = os.path.join(data_root, folder), {}, set()
+    columns = [c for c in CAT.COMPOUND_COLUMNS if c not in ("zinc_id", "ecfp")]
+    changes = {(r["_commit_version"], r["zinc_id"], r["_change_type"]): r
+               for r in spark.read.parquet(f"{d}/catalog_changes.parquet").drop("ecfp").collect()}
+    for r in spark.read.parquet(f"{d}/compounds.parquet").drop("ecfp").collect():
+        state[r["zinc_id"]] = (0, r)
+    ranks, done = ["update_postimage", "insert", "delete"], set()
+    kept = [(v, z, ranks.index(t), r) for (v, z, t), r in changes.items() if t in ranks]
+    for version, name, rank, r in sorted(kept, key=lambda c: c[:3]):
+        if (version, name) in done:
+            continue
+        done.add((version, name))
+        if name in state:
+            since, old = state.pop(name)
+            want |= {(name, since, version, *(old[c] for c in columns))} if since < version else set()
+        if rank < 2:
+            state[name] = (version, r)
+    want |= {(name, since, None, *(r[c] for c in columns)) for name, (since, r) in state.items()}
+    history = P.catalog_history(spark, d)
+    rows = history.select("zinc_id", "valid_from", "valid_to", *columns).collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+    assert CAT.as_of(history, 100).groupBy("zinc_id").count().where("count > 1").isEmpty()
+
+
+def test_nulls_in_different_columns_are_different_rows(spark):
+    row = {f.name: None for f in spark.createDataFrame([], CATALOG).schema} | {"zinc_id": "Z1", "smiles": "C"}
+    rows = spark.createDataFrame([row | {"mwt": 1.0}, row | {"logp": 1.0}], CATALOG)
+    assert [r["_conflict"] for r in CAT.index_candidates(rows).collect()] == [True]
+    assert [r["_conflict"] for r in CAT.search_candidates(rows).collect()] == [True]

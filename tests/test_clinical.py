@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from chemtide.operators import clinical as C
@@ -59,3 +61,19 @@ def test_quarantine_reasons(spark):
     assert [r["year"] for r in clean.collect()] == [2002]
     reasons = sorted(r["reason"] for r in quarantine.collect())
     assert reasons == ["conflicting rows for one stratum"] * 2 + ["deaths above cases"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alerts_match_comparing_versions_in_order(spark, data_root, folder):
+    d, versions, want = os.path.join(data_root, folder), {}, {}
+    for r in spark.read.parquet(f"{d}/trials.parquet").collect():
+        row = r.asDict() | {"drug": r["drug"].strip().lower()}
+        versions.setdefault(r["trial_id"], {})[r["updated_at"]] = row
+    for trial, rows in versions.items():
+        times = sorted(rows)
+        for before, now in zip(times, times[1:]):
+            changed = sorted(c for c in rows[now] if c != "updated_at" and rows[now][c] != rows[before][c])
+            if changed:
+                want[trial, now] = (changed, rows[before]["status"], rows[now]["status"])
+    got = {(r["trial_id"], r["updated_at"]): tuple(r)[2:] for r in P.trial_update_alerts(spark, d).collect()}
+    assert got == want and want

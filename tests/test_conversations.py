@@ -117,3 +117,45 @@ def test_placeholder_replacement(spark):
 
     out = json.loads(df.select(CV.replace_placeholder_ids(F.col("j"), F.col("real"))).first()[0])
     assert out == {"id": "resp_9", "x": "x resp_placeholder_ab", "o": [{"resp_placeholder_k": "resp_9"}]}
+
+
+def test_model_inputs_hold_the_history_of_their_time(spark, d):
+    stored = {}
+    for r in spark.read.parquet(f"{d}/thread_messages.parquet").collect():
+        stored.setdefault(r["thread_id"], {})[r["message_id"], r["seq"]] = r
+    clean = {(r["message_id"], r["seq"]): r["blocks_json"] for r in P.sanitize_tool_messages(spark, d).collect()}
+    threads = {r["request_id"]: r for r in P.resolve_thread_ids(spark, d).collect()}
+    want = {}
+    for q in spark.read.parquet(f"{d}/requests.parquet").collect():
+        thread, edits = threads[q["request_id"]], {}
+        for r in stored.get(thread["thread_id"], {}).values() if thread["source"] != "generated" else ():
+            if r["ts"] < q["received_at"]:
+                edits.setdefault(r["message_id"], []).append(r)
+        rows = []
+        for _, name in sorted((min(r["seq"] for r in rs), name) for name, rs in edits.items()):
+            r = max(edits[name], key=lambda r: r["seq"])
+            rows.append((name, r["role"], r["content"], clean[name, r["seq"]], r["tool_call_id"]))
+        rows += [(None, i["role"], i["content"], None, None) for i in q["input"]]
+        want |= {(q["request_id"], k): row for k, row in enumerate(rows)}
+    got = {(r["request_id"], r["position"]): tuple(r)[2:] for r in P.prepare_model_inputs(spark, d).collect()}
+    assert got == want and any(row[0] for row in want.values())
+
+
+def test_blocks_keep_the_written_form_of_all_that_stays(spark):
+    big = "1" * 50
+    cases = {
+        '[1e400, %s, 0.10, "x", null]' % big: '[1e400, %s, 0.10, "x", null]' % big,
+        '[{"type": "text", "id": "a", "text": "old", "text": "n\\u00e9w"}]': '[{"type": "text", "text": "n\\u00e9w"}]',
+        ' [ {"id": 1 , "a" : {"id": 2}, "b": [1.50]} ] ': '[{"a": {"id": 2}, "b": [1.50]}]',
+        '[{"type": "image", "type": "text"}]': '[{"type": "text", "text": ""}]',
+        "[]": "[]", '{"id": 1}': '{"id": 1}', "[1,": "[1,", "[NaN]": "[NaN]", "": ""}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r[0]: r[1] for r in df.select("t", CV.sanitize_blocks(df["t"])).collect()} == cases
+
+
+@pytest.mark.parametrize("real", ["resp_$1", 'a"b', "back\\slash", "plain"])
+def test_any_real_id_replaces_a_placeholder(spark, real):
+    event = json.dumps({"id": CV.PLACEHOLDER_PREFIX + "77", "items": [{"id": CV.PLACEHOLDER_PREFIX + "8"}], "n": 1})
+    df = spark.createDataFrame([(event, real)], "e string, r string")
+    out = df.select(CV.replace_placeholder_ids(df["e"], df["r"])).first()[0]
+    assert json.loads(out) == {"id": real, "items": [{"id": real}], "n": 1}

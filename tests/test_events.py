@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chemtide.operators import events as EV
 from chemtide.operators.sequence import exclusive_running_sums
+from chemtide.plans import events as P
 
 SCHEMA = ("request_id string, seq bigint, mode string, messages array<struct<kind:string,content:string,"
           "tool_call_id:string,calls:array<struct<idx:int,id:string,name:string,args:string>>>>")
@@ -89,3 +90,61 @@ def test_running_sums_do_not_depend_on_block_size(spark):
     small, large = (exclusive_running_sums(df, "k", ["seq"], flags, block=b).collect() for b in (4, 1000))
     assert sorted(small) == sorted(large)
     assert {(r.k, r.c) for r in small if (r.k, r.seq) in {("a", 20), ("b", 6)}} == {("a", 7), ("b", 6)}
+
+
+def test_two_calls_of_one_update_keep_their_own_outputs(spark):
+    # Made-up log: one update with two model messages, each with a first call.
+    log = [finished(1, ("model", "", None, [(0, "a", "f", "1")]), ("model", "", None, [(0, "b", "g", "2")])),
+           finished(2, ("tool", "for b", "b", []), ("tool", "for a", "a", []))]
+    rows = EV.tool_call_audit(prepared(spark, log)).collect()
+    assert sorted((r.call_id, r.output) for r in rows) == [("a", "for a"), ("b", "for b")]
+
+
+def traced(rows):
+    """Times, turns and items of one request's rows, read one after another."""
+    opened, turns, calls, answered, first_text, items = False, 0, 0, False, None, []
+    for r in rows:
+        first = r["messages"][0] if r["messages"] else None
+        if r["mode"] == "messages":
+            if first and first["kind"] == "model":
+                turns, opened, answered = turns + (not opened), True, False
+                if not first["calls"] and first["content"] and first_text is None:
+                    first_text = r["ts"]
+            continue
+        model = [m for m in r["messages"] if m["kind"] == "model"]
+        calls += sum(len(m["calls"] or []) for m in model)
+        if any(m["calls"] or m["content"] for m in model):
+            turns, opened, answered = turns + (not opened), False, not any(m["calls"] for m in model)
+        for m in r["messages"]:
+            if m["kind"] == "tool":
+                items.append(("function_call_output", m["tool_call_id"], None, None, m["content"], None))
+            elif m["kind"] == "model" and m["calls"]:
+                items += [("function_call", c["id"], c["name"], c["args"], None, None) for c in m["calls"]]
+            elif m["kind"] == "model" and m["content"]:
+                items.append(("message", None, None, None, None, m["content"]))
+    return turns, calls, answered, first_text, items
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_traces_and_responses_match_reading_the_log_in_order(spark, data_root, folder):
+    d, log = os.path.join(data_root, folder), {}
+    for r in spark.read.parquet(f"{d}/agent_log.parquet").collect():
+        log.setdefault(r["request_id"], {})[r["seq"]] = r
+    traces = {r["request_id"]: r for r in P.request_traces(spark, d).collect()}
+    responses = {r["request_id"]: r for r in P.collect_responses(spark, d).collect()}
+    requests = {r["request_id"]: r for r in spark.read.parquet(f"{d}/requests.parquet").collect()}
+    assert set(traces) == set(responses) == set(requests)
+    for name, request in requests.items():
+        rows = [r for _, r in sorted(log.get(name, {}).items())]
+        turns, calls, answered, first_text, items = traced(rows)
+        times = [r["ts"] for r in rows] or [None]
+        t, custom = traces[name], request["custom_inputs"] or {}
+        waited = None if first_text is None else (first_text - min(times)).total_seconds()
+        assert (t["started_at"], t["ended_at"], t["n_turns"], t["n_tool_calls"], t["answered"]) == (
+            min(times), max(times), turns, calls, answered), name
+        assert t["first_text_s"] == (None if waited is None else pytest.approx(waited))
+        user = custom["user_id"] if "user_id" in custom else (request["context"] or {"user_id": None})["user_id"]
+        assert t["user_id"] == responses[name]["user_id"] == (user or None)
+        session = custom.get("thread_id") or (request["context"] or {"conversation_id": None})["conversation_id"]
+        assert t["session_id"] == (session or None)
+        assert [tuple(i) for i in responses[name]["items"]] == items, name

@@ -3,6 +3,7 @@ import math
 import os
 import re
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def _tokens(s):
     return Counter(re.findall(r"[^\W_]+", (s or "").lower()))
 
 
+def _closeness(a, b):
+    """The squared cosine without the query's own length, exactly, so that ties are ties."""
+    return Fraction(sum(a[t] * b[t] for t in a) ** 2, sum(v * v for v in b.values()) or 1)
+
+
 def _cos(a, b):
     na = sum(v * v for v in a.values())
     nb = sum(v * v for v in b.values())
@@ -79,9 +85,9 @@ def test_search_and_reply(spark, data):
             continue
         cands = by_ns.get(q["user_id"].replace(".", "-"), [])
         qt = _tokens(q["query"])
-        scored = sorted(((-_cos(qt, _tokens(v)), k, v) for k, v in cands))[:5]
-        for rank, (s, k, v) in enumerate(scored, 1):
-            want[(q["query_id"], rank)] = (k, -s)
+        scored = sorted(((-_closeness(qt, _tokens(v)), k, v) for k, v in cands))[:5]
+        for rank, (_, k, v) in enumerate(scored, 1):
+            want[(q["query_id"], rank)] = (k, _cos(qt, _tokens(v)))
         if not scored:
             replies[q["query_id"]] = M.NO_MEMORY_TEXT
         else:
@@ -109,3 +115,23 @@ def test_namespaces_collide_but_keys_stay_raw(spark):
     state, rejected = M.memory_state(ops)
     assert [(r["memory_key"], r["value_json"]) for r in state.collect()] == [("k", '{"v": 2}')]
     assert sorted(r["status"] for r in rejected.collect()) == ["no_user", "not_object"]
+
+
+def test_equal_scores_are_ordered_by_key_and_short_lists_are_filled_up(spark):
+    # Made-up memories. The cosines 1/sqrt(2) and 3/sqrt(18) are equal, but not as floating-point numbers.
+    values = {"b": "red blue", "a": "red red red blue blue blue", "d": "green", "c": "", "e": "red"}
+    state = spark.createDataFrame([("u", k, v) for k, v in values.items()] + [("w", "z", "red")],
+                                  "ns string, memory_key string, value_json string")
+    queries = spark.createDataFrame([(1, "u", "red"), (2, "u", "none"), (3, "", "red")],
+                                    "query_id long, user_id string, query string")
+    rows = M.search_memories(state, queries, 4).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["memory_key"]) for r in rows] == [
+        (1, "e"), (1, "a"), (1, "b"), (1, "c"), (2, "a"), (2, "b"), (2, "c"), (2, "d")]
+    assert rows[1]["score"] == rows[2]["score"] == pytest.approx(0.5 ** 0.5) and rows[3]["score"] == 0.0
+
+
+def test_embeddings_are_unit_vectors_of_words(spark):
+    texts = spark.createDataFrame([("red fox",), ("Fox, RED",), ("blue",), ("",)], "t string")
+    found = {r["t"]: r["embedding"] for r in M.embed_texts(texts, "t").collect()}
+    assert all(len(v) == 1024 for v in found.values()) and found["red fox"] == found["Fox, RED"] != found["blue"]
+    assert sum(x * x for x in found["red fox"]) == pytest.approx(1, abs=1e-6) and set(found[""]) == {0.0}
