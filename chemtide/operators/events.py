@@ -330,102 +330,3 @@ def collect_responses(rows: DataFrame, requests: DataFrame, user_ids: DataFrame)
         F.transform("_items", lambda x: F.struct(*[x[f].alias(f) for f in ITEM_FIELDS])),
         F.array().cast(item_type))
     return out.select("request_id", items_col.alias("items"), non_empty(F.col("user_id")).alias("user_id"))
-
-
-# ---------------------------------------------------------------------------
-# Streaming response events
-# ---------------------------------------------------------------------------
-
-EVENT_TYPES = ["response.created", "response.output_item.added", "response.content_part.added",
-               "response.output_text.delta", "response.function_call_arguments.delta",
-               "response.content_part.done", "response.output_item.done", "response.completed"]
-
-
-def _event(pos: int, kind: str, oi: Column | None = None, item: Column | None = None,
-           delta: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(pos).alias("p"), F.lit(kind).alias("type"),
-        (oi if oi is not None else F.lit(None)).cast("int").alias("output_index"),
-        (item if item is not None else F.lit(None)).cast("string").alias("item_type"),
-        (delta if delta is not None else F.lit(None)).cast("string").alias("delta"))
-
-
-def response_events(rows: DataFrame) -> DataFrame:
-    """The streaming response events each log row produces, in emission order.
-
-    Columns: ``request_id, seq, event_pos, type, output_index, item_type, delta``.
-    A chunk opening a turn emits ``created``; a fragment opening a call emits
-    ``output_item.added`` and every fragment with arguments a
-    ``function_call_arguments.delta``; the first text chunk of a turn emits
-    ``output_item.added`` and ``content_part.added`` before its
-    ``output_text.delta``. An update emits ``output_item.done`` per finished
-    item (text also ``content_part.done``, preceded by the added events when no
-    text was streamed in the turn), ``created`` when it opens the turn itself,
-    and ``completed`` when it closes the turn.
-    """
-    calls = assemble_tool_calls(rows)
-    numbers, finalized = number_items(rows, calls=calls)
-    taken = numbers.groupBy("request_id", "seq").agg(F.count(F.lit(1)).alias("_taken"))
-    opener = F.col("is_chunk") | F.col("closes")
-    turn_first = rows.filter(opener).groupBy("request_id", "turn").agg(F.min("seq").alias("_turn_first"))
-    first_text = rows.filter("is_text_chunk").groupBy("request_id", "turn").agg(
-        F.min("seq").alias("_first_text"))
-    base = (rows.join(taken, ["request_id", "seq"], "left")
-            .withColumn("_taken", F.coalesce("_taken", F.lit(0))))
-    base = exclusive_running_sums(base, "request_id", ["seq"], {"_before": F.col("_taken")})
-    base = (base.join(turn_first, ["request_id", "turn"], "left")
-            .join(first_text, ["request_id", "turn"], "left"))
-    opens_turn = opener & (F.col("seq") == F.col("_turn_first"))
-    ev = _event
-    first = F.try_element_at(F.col("messages"), F.lit(1))
-    created = F.when(opens_turn, F.array(ev(0, "response.created")))
-    text_open = F.when(F.col("seq") == F.col("_first_text"), F.array(
-        ev(1, "response.output_item.added", F.col("_before"), F.lit("message")),
-        ev(2, "response.content_part.added", F.col("_before"))))
-    text_delta = F.array(ev(3, "response.output_text.delta", F.col("_before"), None, first["content"]))
-    empty = F.array().cast("array<struct<p:int,type:string,output_index:int,item_type:string,delta:string>>")
-    chunk_events = F.when(F.col("is_text_chunk"), F.concat(
-        F.coalesce(created, empty), F.coalesce(text_open, empty), text_delta))
-    chunk_rows = base.filter(F.col("is_chunk")).select(
-        "request_id", "seq", F.coalesce(chunk_events, F.coalesce(created, empty)).alias("_ev"))
-    chunk_rows = chunk_rows.select("request_id", "seq", F.posexplode("_ev").alias("_i", "e")).select(
-        "request_id", "seq", (F.col("_i") * 1000).alias("event_pos"), "e.type", "e.output_index",
-        "e.item_type", "e.delta")
-    # fragment events: output_item.added for the opening fragment, delta for non-empty args
-    frags = fragments(rows).join(
-        calls.select("request_id", "epoch", "idx", "first_seq", "first_fpos"), ["request_id", "epoch", "idx"])
-    call_numbers = numbers.filter(F.col("kind") == "function_call").select(
-        "request_id", F.col("seq").alias("first_seq"), F.col("sub").alias("first_fpos"),
-        F.col("output_index").alias("_oi"))
-    frag_calls = frags.join(call_numbers, ["request_id", "first_seq", "first_fpos"], "left")
-    opening = (F.col("seq") == F.col("first_seq")) & (F.col("fpos") == F.col("first_fpos"))
-    frag_ev = F.concat(
-        F.when(opening, F.array(ev(0, "response.output_item.added", F.col("_oi"), F.lit("function_call"))))
-        .otherwise(empty),
-        F.when(F.coalesce(F.col("args"), F.lit("")) != "", F.array(
-            ev(1, "response.function_call_arguments.delta", F.col("_oi"), None, F.col("args")))).otherwise(empty))
-    frag_rows = frag_calls.select("request_id", "seq", "fpos", F.explode(frag_ev).alias("e")).select(
-        "request_id", "seq", (F.lit(1000) + F.col("fpos") * 10 + F.col("e.p")).alias("event_pos"),
-        "e.type", "e.output_index", "e.item_type", "e.delta")
-    # update events
-    upd = finalized.join(base.select("request_id", "seq", "_turn_first", "_first_text", "closes",
-                                     F.col("turn").alias("_t")), ["request_id", "seq"])
-    is_msg = F.col("type") == "message"
-    item_ev = F.concat(
-        F.when(is_msg & F.col("_first_text").isNull(), F.array(
-            ev(1, "response.output_item.added", F.col("output_index"), F.lit("message")),
-            ev(2, "response.content_part.added", F.col("output_index")))).otherwise(empty),
-        F.when(is_msg, F.array(ev(3, "response.content_part.done", F.col("output_index"), None,
-                                  F.col("text")))).otherwise(empty),
-        F.array(ev(4, "response.output_item.done", F.col("output_index"), F.col("type"))))
-    item_rows = upd.select("request_id", "seq", "pos", F.explode(item_ev).alias("e")).select(
-        "request_id", "seq", (F.lit(1000) + F.col("pos") * 10 + F.col("e.p")).alias("event_pos"),
-        "e.type", "e.output_index", "e.item_type", "e.delta")
-    closing = base.filter(F.col("closes"))
-    close_rows = closing.select("request_id", "seq", F.explode(F.concat(
-        F.coalesce(created, empty), F.array(ev(999999, "response.completed")))).alias("e")).select(
-        "request_id", "seq",
-        F.when(F.col("e.type") == "response.created", F.lit(0)).otherwise(F.lit(10 ** 9)).alias("event_pos"),
-        "e.type", "e.output_index", "e.item_type", "e.delta")
-    return (chunk_rows.unionByName(frag_rows).unionByName(item_rows).unionByName(close_rows)
-            .withColumn("event_pos", F.col("event_pos").cast("long")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chemtide.operators import conversations as CV
 from chemtide.operators import events as EV
+from chemtide.operators import responses
 from chemtide.session import run_folder
 from chemtide.sources.tables import read_table, write_table
 
@@ -86,7 +87,7 @@ def resolve_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     know the id while streaming); the real id is derived from the request id.
     """
     requests = read_table(spark, data_dir, "requests")
-    responses = EV.collect_responses(_rows(spark, data_dir), requests, CV.resolve_user_ids(requests))
+    collected = EV.collect_responses(_rows(spark, data_dir), requests, CV.resolve_user_ids(requests))
     placeholder = F.concat(F.lit(CV.PLACEHOLDER_PREFIX),
                            F.substring(F.md5(F.col("request_id")), 1, PLACEHOLDER_LENGTH))
     real_id = F.concat(F.lit("resp_"), F.substring(F.sha2(F.col("request_id"), 256), 1, 24))
@@ -94,10 +95,10 @@ def resolve_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("response.completed").alias("type"),
         F.struct(placeholder.alias("id"), F.lit("response").alias("object"),
                  F.col("items").alias("output")).alias("response")))
-    return responses.select("request_id", real_id.alias("response_id"),
+    return collected.select("request_id", real_id.alias("response_id"),
                             CV.replace_placeholder_ids(event, real_id).alias("event_json"))
 
 
 def response_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming response events of every log row, in order (batch form)."""
-    return EV.response_events(_rows(spark, data_dir))
+    return responses.response_events(read_table(spark, data_dir, "agent_log"))

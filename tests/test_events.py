@@ -53,20 +53,6 @@ def test_a_turn_without_its_end_is_incomplete(spark, one_call):
     assert (left.turn, left.first_seq, left.last_seq, left.n_rows) == (1, 5, 6, 2)
 
 
-def test_events_of_two_calls_opened_in_one_chunk(spark):
-    # made-up trace: the fragments of both calls come mixed
-    log = [chunk(0, calls=[(0, "a", "f", "{"), (1, "b", "g", "[")]), chunk(1, calls=[(1, "", None, "]"), (0, "", None, "}")]),
-           finished(2, ("model", "", None, [(0, "a", "f", "{}"), (1, "b", "g", "[]")])), finished(3, ("tool", "one", "a", []))]
-    events = EV.response_events(prepared(spark, log)).orderBy("seq", "event_pos").collect()
-    assert [(e.seq, e.type.removeprefix("response."), e.output_index, e.delta) for e in events] == [
-        (0, "created", None, None),
-        (0, "output_item.added", 0, None), (0, "function_call_arguments.delta", 0, "{"),
-        (0, "output_item.added", 1, None), (0, "function_call_arguments.delta", 1, "["),
-        (1, "function_call_arguments.delta", 1, "]"), (1, "function_call_arguments.delta", 0, "}"),
-        (2, "output_item.done", 0, None), (2, "output_item.done", 1, None), (2, "completed", None, None),
-        (3, "output_item.done", None, None)]
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_laws_of_whole_logs(spark, data_root, folder):
     rows = EV.prepared(spark.read.parquet(os.path.join(data_root, folder, "agent_log.parquet")))
