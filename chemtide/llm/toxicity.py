@@ -24,7 +24,8 @@ from chemtide.llm.words import mixed, run_hashes, text_slices, words_of
 from chemtide.sources.tables import read_table
 
 LABELLED_ROWS = 40_000
-LEXICON_TERMS = 5_000
+#: Whole words of any length can become terms, and the first letters of words up to this many.
+STEM_LETTERS = 64
 #: Natural logarithm of how much likelier a term's counts must be than chance; above that of the number of stems.
 EVIDENCE = 16
 SKETCHES = 8
@@ -124,9 +125,11 @@ class _Seen(dict):
         self.lexicon = lexicon
 
     def __missing__(self, word: str):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = self.lexicon.find(word.strip(_EDGES)[:64])
+        found = self.lexicon.find(word.strip(_EDGES))
+        if len(word) <= STEM_LETTERS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
 
@@ -143,8 +146,8 @@ def hits_of(text: str | None, seen: _Seen) -> set[tuple[str, int, int, bool]]:
     words = (text or "").lower().split()
     places = defaultdict(list)
     for k, w in enumerate(words):
-        if seen[w]:
-            places[seen[w]].append(k)
+        if hit := seen[w]:
+            places[hit].append(k)
     return {(*hit, min(len(at), MOST_TIMES), all(_quoted(words, k) for k in at)) for hit, at in places.items()}
 
 
@@ -198,32 +201,31 @@ def _distinct_words(batches):
     for batch in batches:
         words, toxic = [], []
         for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-            own = {w.strip(_EDGES)[:64] for w in (text.as_py() or "").lower().split()} - {""}
+            own = {w.strip(_EDGES) for w in (text.as_py() or "").lower().split()} - {""}
             words += own
             toxic += [label] * len(own)
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32())], ["word", "toxic"])
 
 
 def _lexicon(labelled: DataFrame, toxic: int, clean: int) -> dict[str, bool]:
-    """Words and stems of three letters or more that mark toxic documents; True for stems."""
+    """Words of three letters or more, and stems of up to ``STEM_LETTERS``, that mark toxic documents; True for stems."""
     if not toxic or not clean:
         return {}
     words = labelled.mapInArrow(_distinct_words, "word string, toxic int").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    starts = words.withColumn("length", F.explode(F.expr("sequence(3, greatest(3, least(12, length(word))))"))).where(
-        "length <= length(word)").groupBy(F.expr("left(word, length)").alias("term")).agg(
+    starts = words.withColumn("length", F.explode(F.expr(
+        f"array_distinct(concat(sequence(3, greatest(3, least({STEM_LETTERS}, length(word)))), array(length(word))))"))).where(
+        "length between 3 and length(word)").groupBy(F.expr("left(word, length)").alias("term")).agg(
             F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("kinds"))
     ratio = (F.col("bad") + 0.5) / (toxic + 1) / ((F.col("good") + 0.5) / (clean + 1))
     both, share = F.col("bad") + F.col("good"), toxic / max(toxic + clean, 1)
     evidence = F.col("bad") * F.log(F.col("bad") / both / share) + F.when(
         F.col("good") > 0, F.col("good") * F.log(F.col("good") / both / (1 - share))).otherwise(0)
-    rows = starts.withColumn("evidence", evidence).where((F.col("bad") > 0) & (ratio >= 8) & (evidence >= EVIDENCE)).orderBy(
-        F.desc("bad"), F.desc(F.length("term")), "term").limit(LEXICON_TERMS).collect()
+    rows = starts.withColumn("evidence", evidence).where((F.col("bad") > 0) & (ratio >= 8) & (evidence >= EVIDENCE)).collect()
     found = {r.term: (r.bad, r.evidence, r.kinds) for r in rows}
     # of stems with equal counts the longest; of nested ones the one with most evidence, so that
     # a start that ordinary words share does not take the place of the term itself
-    closed = {t for t in found if not any(u.startswith(t) and len(u) == len(t) + 1 and found[u][0] >= 0.9 * found[t][0]
-                                          for u in found)}
+    closed = found.keys() - {u[:-1] for u in found if u[:-1] in found and found[u][0] >= 0.9 * found[u[:-1]][0]}
     taken, starts_taken = {}, set()
     for t in sorted(closed, key=lambda t: (-found[t][1], t)):
         own = {t[:k] for k in range(3, len(t) + 1)}

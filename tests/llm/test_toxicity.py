@@ -101,3 +101,15 @@ def test_without_labels_or_rows(spark):
     assert T.toxicity_scores(none, model, ["doc_id"]).count() == 0
     one = T.toxicity_scores(spark.createDataFrame([(1, "a")], DOCS), model, ["doc_id"]).first()
     assert 0 <= one.score < 0.3
+
+
+def test_long_terms_and_large_lexicons_are_kept_whole(spark):
+    # Made-up words without meaning; twelve marked texts hold all of them. Words with the same start share a stem.
+    rng = random.Random(9)
+    terms = {"".join(rng.choices("bcdfghjklmnpqrstvwxzäöüßéèçñ", k=9)) for _ in range(9000)}
+    long = "".join(rng.choices("bcdfghjk", k=70))
+    rows = [(" ".join([*terms, long]), 1)] * 12 + [("plain filler words", 0)] * 100
+    lexicon = T._lexicon(spark.createDataFrame(rows, "text string, toxic int"), 12, 100)
+    found = T.FuzzyLexicon(lexicon)
+    assert len(lexicon) > 5000 and all(found.find(t) for t in rng.sample(sorted(terms), 300))
+    assert found.find(long) and T._Seen(found)[f'"{long}"'] == found.find(long) and not found.find("filler")
