@@ -191,11 +191,12 @@ def repeated_spans(docs: DataFrame, match: int = MATCH) -> DataFrame:
     segments = saved(docs.mapInArrow(
         _segments(match, context.broadcast(common_stretches(docs))),
         f"doc_id {kind}, version int, start long, size int, anchor long, content long"), "segments")
-    met = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written, as adaptive execution splits a hot key of a join only between tables, not beside a grouping.
+    met = saved(segments.groupBy("anchor").count().where("count > 1").select("anchor"), "segment-anchors")
     segments = saved(segments.join(met, "anchor"), "segments")
     kinds = saved(segments.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "size")).alias("at")), "segment-kinds")
-    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = saved(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "segment-anchors")
     wanted = kinds.join(several, "anchor").groupBy("at.doc_id", "at.version").agg(
         F.collect_list(F.struct("at.start", "at.size", "anchor", "content")).alias("wanted"))
     pieces = docs.alias("d").join(wanted.alias("w"), _same_row("d", "w")).select("text", "wanted").mapInArrow(
