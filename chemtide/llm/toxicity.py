@@ -70,6 +70,13 @@ class FuzzyLexicon:
                 node = self.next[node][letter]
             self.ends[node] = term
             self.room[node] = max(self.room[node], edits_allowed(term))
+        # What follows a stem leads to a node of its own, which no longer term goes through.
+        self.after: dict[int, int] = {}
+        for node in [n for n, term in enumerate(self.ends) if term and terms[term]]:
+            self.after[node] = self.after[len(self.next)] = len(self.next)
+            self.next.append({})
+            self.ends.append(self.ends[node])
+            self.room.append(edits_allowed(self.ends[node]))
         self.states: dict[frozenset, int] = {}
         self.moves: list[dict[str, int]] = []
         self.sets: list[frozenset] = []
@@ -99,8 +106,8 @@ class FuzzyLexicon:
                 places.append((self.next[node][letter], edits))
             places.append((node, edits + 1))
             places += [(child, edits + 1) for child in self.next[node].values()]
-            if self.ends[node] and self.terms[self.ends[node]]:
-                places.append((node, edits))  # a stem goes on
+            if node in self.after:
+                places.append((self.after[node], edits))
         found = self.moves[state][letter] = self._state(places)
         return found
 
@@ -230,7 +237,7 @@ def _lexicon(labelled: DataFrame, toxic: int, clean: int) -> dict[str, bool]:
     for t in sorted(closed, key=lambda t: (-found[t][1], t)):
         own = {t[:k] for k in range(3, len(t) + 1)}
         if t not in starts_taken and not any(start in taken for start in own):
-            taken[t] = found[t][2] >= 3
+            taken[t] = found[t][2] >= 2 or len(t) == STEM_LETTERS
             starts_taken |= own
     return taken
 
