@@ -220,6 +220,25 @@ def trial_changes(versions: DataFrame) -> DataFrame:
                        F.col("status").alias("new_status")).filter(F.size("changed") > 0)
 
 
+def safety_signals(current: DataFrame) -> DataFrame:
+    """Adverse events of each drug and cancer against those expected from other drugs in the same phases.
+
+    Columns: ``drug, cancer_type, n_trials, observed, expected, ratio``. A trial's expected events are its
+    enrollment times the events per patient of all trials of other drugs with its cancer and phase; trials
+    without such peers, or without both figures, do not count. Sums per drug and phase are enough for this, so
+    trials never meet in pairs.
+    """
+    group = ["cancer_type", "phase"]
+    sums = current.filter("adverse_events IS NOT NULL AND enrollment > 0").groupBy("drug", *group).agg(
+        F.count("*").alias("n"), F.sum("adverse_events").alias("events"), F.sum("enrollment").alias("patients"))
+    others = [(F.sum(c).over(Window.partitionBy(*group)) - F.col(c)).alias(f"other_{c}") for c in ("events", "patients")]
+    compared = sums.select("*", *others).filter("other_patients > 0")
+    out = compared.groupBy("drug", "cancer_type").agg(
+        F.sum("n").alias("n_trials"), F.sum("events").alias("observed"),
+        F.sum(F.col("patients") * (F.col("other_events") / F.col("other_patients"))).alias("expected"))
+    return out.withColumn("ratio", F.when(F.col("expected") > 0, F.col("observed") / F.col("expected")))
+
+
 def latest_trials(current: DataFrame, n: int, phase: str | None = None,
                   cancer_type: str | None = None, drug: str | None = None) -> DataFrame:
     """The ``n`` most recently started trials matching the optional filters."""

@@ -72,6 +72,11 @@ def load_trials(spark: SparkSession, data_dir: str, current_path: str | None = N
     return spark.read.parquet(f"{out_dir}/trials_current")
 
 
+def safety_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs with more or fewer adverse events than their peers."""
+    return C.safety_signals(C.current_trials(read_table(spark, data_dir, "trials")))
+
+
 def trial_update_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry version that changes a trial, with what changed."""
     return C.trial_changes(read_table(spark, data_dir, "trials"))

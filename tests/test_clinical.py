@@ -77,3 +77,20 @@ def test_alerts_match_comparing_versions_in_order(spark, data_root, folder):
                 want[trial, now] = (changed, rows[before]["status"], rows[now]["status"])
     got = {(r["trial_id"], r["updated_at"]): tuple(r)[2:] for r in P.trial_update_alerts(spark, d).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_safety_signals_match_comparing_each_trial_with_its_peers(spark, data_root, folder):
+    d, sums = os.path.join(data_root, folder), {}
+    trials = [t for t in C.current_trials(spark.read.parquet(f"{d}/trials.parquet")).collect()
+              if t["adverse_events"] is not None and (t["enrollment"] or 0) > 0]
+    for t in trials:
+        peers = [p for p in trials if p["drug"] != t["drug"] and (p["cancer_type"], p["phase"]) == (t["cancer_type"], t["phase"])]
+        if peers:
+            rate = sum(p["adverse_events"] for p in peers) / sum(p["enrollment"] for p in peers)
+            n, seen, expected = sums.get((t["drug"], t["cancer_type"]), (0, 0, 0.0))
+            sums[t["drug"], t["cancer_type"]] = (n + 1, seen + t["adverse_events"], expected + t["enrollment"] * rate)
+    got = {(r["drug"], r["cancer_type"]): tuple(r)[2:] for r in P.safety_signals(spark, d).collect()}
+    assert got.keys() == sums.keys() and got
+    for key, (n, seen, expected) in sums.items():
+        assert got[key] == (n, seen, pytest.approx(expected), pytest.approx(seen / expected) if expected else None)
