@@ -68,6 +68,18 @@ def fold_memories(accepted: DataFrame) -> DataFrame:
         F.col("l.seq").alias("updated_seq"), F.col("l.ts").alias("updated_at"))
 
 
+def last_operations(ops: DataFrame) -> DataFrame:
+    """The accepted operation with the highest ``seq`` per target, with all its columns.
+
+    Deletes stay, so that a late save with a lower ``seq`` cannot revive what was deleted. The memory state
+    of the result equals that of ``ops``, also after the same further operations are added to both.
+    """
+    accepted = op_status(ops).filter(F.col("status") == OK)
+    last = accepted.groupBy(namespace_id(F.col("user_id")), "memory_key").agg(
+        F.max_by(F.struct(*ops.columns), F.col("seq")).alias("last"))
+    return last.select("last.*")
+
+
 def memory_state(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(state, rejected)``: live memories and the rejected operations with their status."""
     status = op_status(ops)

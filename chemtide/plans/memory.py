@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chemtide.operators import meaning as ME
 from chemtide.operators import memory as M
 from chemtide.session import run_folder
-from chemtide.sources.tables import read_table, write_table
+from chemtide.sources.tables import read_table, table_exists, write_table
+from chemtide.streaming.merge import compact_log, next_batch, read_log
 
 
 def _ops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,26 @@ def memory_state(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out_dir}/memory_state")
 
 
+def compact_memory_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Add the operations to a memory log, fold the log, and return the operations that still matter."""
+    log_dir = log_dir or run_folder(spark, "memory_log")
+    write_table(_ops(spark, data_dir), f"{log_dir}/batch={next_batch(spark, log_dir)}")
+    compact_log(spark, log_dir, M.last_operations)
+    return read_log(spark, log_dir)
+
+
+def semantic_memory_recall(spark: SparkSession, data_dir: str, links_dir: str | None = None) -> DataFrame:
+    """Top-5 memories of each recall question by meaning, with word links learned from all live memories.
+
+    The links are written to ``links_dir``; where that table exists, questions are answered from it.
+    """
+    state = _state(spark, data_dir)
+    links_dir = links_dir or run_folder(spark, "word_links") + "/links"
+    if not table_exists(spark, links_dir):
+        write_table(ME.word_links(state.select("value_json")), links_dir)
+    return ME.recall(state, read_table(spark, data_dir, "memory_queries"), spark.read.parquet(links_dir))
+
+
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory_state(spark, data_dir)
 
@@ -60,4 +82,5 @@ def memory_recall_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["memory_namespaces", "memory_op_status", "memory_state", "embed_memories",
-           "search_memories", "approx_memory_search", "memory_recall_text"]
+           "search_memories", "approx_memory_search", "memory_recall_text", "compact_memory_log",
+           "semantic_memory_recall"]
