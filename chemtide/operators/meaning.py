@@ -31,10 +31,12 @@ def word_links(texts: DataFrame) -> DataFrame:
     words = texts.select(word_tokens(F.col(texts.columns[0])).alias("words")).where(F.size("words") > 0)
     counts = words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
+    # Pairs are texts, as distinct values of these are found by hashing and those of structs by comparing all.
     near = F.expr(f"""array_distinct(flatten(transform(words, (w, i) -> transform(
         filter(slice(words, i + 2, {CONTEXT_WORDS}), o -> o != w),
-        o -> struct(least(w, o) AS word, greatest(w, o) AS other)))))""")
-    pairs = words.select(F.inline(near)).groupBy("word", "other").agg(F.count(F.lit(1)).alias("both"))
+        o -> concat(least(w, o), ' ', greatest(w, o))))))""")
+    pairs = words.select(F.explode(near).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("both")).select(
+        F.substring_index("pair", " ", 1).alias("word"), F.substring_index("pair", " ", -1).alias("other"), "both")
     expected = F.col("n") * F.col("m") / F.col("texts")
     evidence = 2 * (F.col("both") * F.log(F.col("both") / F.col("expected")) - F.col("both") + F.col("expected"))
     closeness = F.round(SCALE * F.col("both") / F.sqrt(F.col("n").cast("double") * F.col("m"))).cast("bigint")
