@@ -11,149 +11,275 @@ One probe is a scan with an unrolled popcount expression and a
 ``TakeOrderedAndProject``: each partition keeps its own best k and only those
 reach the single final merge.
 
-Many probes are a block-nested-loop join laid out as a grid. Probes are
-hashed into ``PB`` blocks and index rows into ``IB`` blocks; each probe is
-copied to every index block and each index row to every probe block, and a
-cogroup on ``(pb, ib)`` gives one task per cell. The task scores its cell with
-vectorised XOR/AND popcounts on packed 64-bit words and emits at most k rows
-per probe, so no pair ever becomes a row. A window on the probe id merges the
-per-cell lists. Cell sizes are bounded, so no task holds more than one cell's
-probes and index rows, whatever the table sizes.
+Many probes are a block-nested-loop join laid out as a grid that skips most
+pairs. Index rows are kept by the nearest of some centres. A probe's k-th best row
+near its own centre bounds its answer, and the triangle inequality then tells
+which rows cannot be within that bound. Probes meet the index in cells of bounded
+size, one task each, which score the remaining rows with vectorised popcounts on packed
+64-bit words and emit at most k rows per probe, so no pair ever becomes a row.
+A window on the probe id merges the per-cell lists.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtide.functions import fingerprints as FP
+from chemtide.session import run_folder
+from chemtide.sources.tables import work_partitions, write_table
 
 HAMMING = "hamming"
 TANIMOTO = "tanimoto"
 
-# Cell bounds of the probe grid: probe rows and index rows one task scores.
-PROBE_CELL_ROWS = 8192
-INDEX_CELL_ROWS = 65536
-# Probe rows scored at once inside a cell (bounds the distance matrix in memory).
-_CHUNK = 128
+# Bounds of the grid: probe rows and index rows that one task holds.
+PROBE_CELL_ROWS = 262_144
+INDEX_CELL_ROWS = 262_144
+# Index rows of a neighbourhood that give a probe its first bound.
+HOME_ROWS = 2048
+# Index rows scored together, and probes scored at once against them.
+_STRIP = 128
+_CHUNK = 256
+# Candidates kept before they are cut to the best k of each probe.
+_CANDIDATES = 4_000_000
 _TANIMOTO_SCALE = float(1 << 38)
 _POS_BITS = 24
 
 
-def _words_matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
+def _words(table: pa.Table | pa.RecordBatch, column: str = "words") -> np.ndarray:
+    """The word arrays of a column as one matrix."""
+    values = table.column(column)
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    if len(values) == 0:
         return np.zeros((0, 0), dtype=np.uint64)
-    return np.stack([np.asarray(w, dtype=np.int64) for w in series.to_numpy()]).view(np.uint64)
-
-
-def _cell_topk(metric: str):
-    """The per-cell scorer: top-k rows per probe of one (probe block, index block) cell."""
-
-    def run(probes: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"probe_id": pd.Series([], dtype="int64"),
-                              "id": pd.Series([], dtype="object"),
-                              "score": pd.Series([], dtype="float64"),
-                              "k": pd.Series([], dtype="int32")})
-        if probes.empty or index.empty:
-            return empty
-        index = index.sort_values("id", kind="stable").reset_index(drop=True)
-        n = len(index)
-        if n >= 1 << _POS_BITS:
+    return values.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(values), -1)
+
+
+def _numbers(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    return table.column(column).to_numpy().astype(np.int64)
+
+
+def _count_bits(a: np.ndarray, b: np.ndarray, operation=np.bitwise_xor) -> np.ndarray:
+    """Set bits of ``operation`` for every row of ``a`` with every row of ``b``, in pieces that fit the cache."""
+    out = np.zeros((len(a), len(b)), dtype=np.int32)
+    a, b = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
+    for left in range(0, out.shape[0], _CHUNK):
+        for right in range(0, out.shape[1], _STRIP):
+            part = out[left:left + _CHUNK, right:right + _STRIP]
+            for x, y in zip(a, b):
+                part += np.bitwise_count(operation(x[left:left + _CHUNK, None], y[None, right:right + _STRIP]))
+    return out
+
+
+def _keys(metric: str, a: np.ndarray, a_bits: np.ndarray, b: np.ndarray, b_bits: np.ndarray) -> np.ndarray:
+    """Scores of all pairs as whole numbers, lower is nearer."""
+    if metric == HAMMING:
+        return _count_bits(a, b).astype(np.int64)
+    common = _count_bits(a, b, np.bitwise_and)
+    union = a_bits[:, None] + b_bits[None, :] - common
+    similarity = np.where(union > 0, common / np.maximum(union, 1), 0.0)
+    return np.floor((1.0 - similarity) * _TANIMOTO_SCALE).astype(np.int64)
+
+
+def _reach(metric: str, bound: np.ndarray, bits: np.ndarray, most_bits: int) -> np.ndarray:
+    """The Hamming distance within which all rows of at most ``most_bits`` bits lie that score up to ``bound``.
+
+    A Tanimoto distance t of fingerprints with a and b bits is a Hamming distance of t (a + b) / (2 - t).
+    """
+    if metric == HAMMING:
+        return bound
+    t = np.minimum((bound + 1) / _TANIMOTO_SCALE, 1.0)
+    return np.ceil(t * (bits + most_bits) / (2.0 - t)).astype(np.int64)
+
+
+def _nearest_centre(centres: np.ndarray):
+    """Add the nearest of ``centres`` to each row, as ``cell`` and the distance ``radius``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _words(batch)
+            cell, radius = np.empty(len(words), np.int32), np.empty(len(words), np.int32)
+            for lo in range(0, len(words), _CHUNK):
+                distance = _count_bits(words[lo:lo + _CHUNK], centres)
+                cell[lo:lo + _CHUNK] = distance.argmin(axis=1)
+                radius[lo:lo + _CHUNK] = distance.min(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(radius)],
+                                             names=[*batch.schema.names, "cell", "radius"])
+
+    return run
+
+
+def _first_bound(metric: str):
+    """Each probe's k-th best score among the given rows, which its k-th best of all rows cannot exceed."""
+
+    def run(probes: pa.Table, rows: pa.Table) -> pa.Table:
+        words, bits, k = _words(probes), _numbers(probes, "popcount"), _numbers(probes, "k")
+        bound = np.full(len(k), _NO_BOUND[metric], dtype=np.int64)
+        if len(rows):
+            x, x_bits = _words(rows), _numbers(rows, "popcount")
+            for lo in range(0, len(k), _CHUNK):
+                keys = np.sort(_keys(metric, words[lo:lo + _CHUNK], bits[lo:lo + _CHUNK], x, x_bits), axis=1)
+                some = np.flatnonzero(k[lo:lo + _CHUNK] <= len(x))
+                bound[lo + some] = keys[some, k[lo + some] - 1]
+        return probes.select(["probe_id", "words", "popcount", "k"]).append_column("bound", pa.array(bound))
+
+    return run
+
+
+def _best(probe: np.ndarray, key: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The k lowest keys of each probe, ordered by probe and key."""
+    order = np.lexsort((key, probe))
+    probe, key = probe[order], key[order]
+    starts = np.flatnonzero(np.r_[True, probe[1:] != probe[:-1]]) if len(probe) else np.zeros(0, np.int64)
+    rank = np.arange(len(probe)) - np.repeat(starts, np.diff(np.r_[starts, len(probe)]))
+    keep = rank < k[probe]
+    return probe[keep], key[keep]
+
+
+def _cell_topk(metric: str, centres: np.ndarray):
+    """The scorer of one grid cell: its best rows for each probe, skipping rows that are too far by their radius.
+
+    By the triangle inequality a row at distance r from its centre is at least ``|d - r|`` away from a probe
+    at distance d from that centre.
+    """
+
+    def run(probes: pa.Table, index: pa.Table) -> pa.Table:
+        words, bits, k, bound = (_words(probes), _numbers(probes, "popcount"), _numbers(probes, "k"),
+                                 _numbers(probes, "bound").copy())
+        ids = index.column("id").to_numpy()
+        if len(ids) >= 1 << _POS_BITS:
             raise ValueError("index cell too large")
-        ids = index["id"].to_numpy()
-        xw = _words_matrix(index["words"])
-        xpop = index["popcount"].to_numpy().astype(np.int64)
-        pw = _words_matrix(probes["words"])
-        ppop = probes["popcount"].to_numpy().astype(np.int64)
-        pids = probes["probe_id"].to_numpy().astype(np.int64)
-        ks = probes["k"].to_numpy().astype(np.int64)
-        pos = np.arange(n, dtype=np.int64)
-        out_p, out_i, out_s, out_k = [], [], [], []
-        for lo in range(0, len(probes), _CHUNK):
-            hi = min(lo + _CHUNK, len(probes))
-            acc = np.zeros((hi - lo, n), dtype=np.int64)
-            for w in range(xw.shape[1]):
-                a = pw[lo:hi, w][:, None]
-                b = xw[:, w][None, :]
-                acc += np.bitwise_count((a ^ b) if metric == HAMMING else (a & b))
-            if metric == HAMMING:
-                score = acc.astype(np.float64)
-                key = acc << _POS_BITS
-            else:
-                union = ppop[lo:hi, None] + xpop[None, :] - acc
-                score = np.where(union > 0, acc / np.maximum(union, 1), 0.0)
-                key = np.floor((1.0 - score) * _TANIMOTO_SCALE).astype(np.int64) << _POS_BITS
-            key += pos[None, :]
-            kk = int(min(ks[lo:hi].max(), n))
-            if kk < n:
-                part = np.argpartition(key, kk - 1, axis=1)[:, :kk]
-            else:
-                part = np.broadcast_to(pos, (hi - lo, n))
-            order = np.argsort(np.take_along_axis(key, part, axis=1), axis=1)
-            best = np.take_along_axis(part, order, axis=1)
-            take = np.arange(kk)[None, :] < np.minimum(ks[lo:hi], n)[:, None]
-            rows, cols = np.nonzero(take)
-            sel = best[rows, cols]
-            out_p.append(pids[lo:hi][rows])
-            out_i.append(ids[sel])
-            out_s.append(np.take_along_axis(score, best, axis=1)[rows, cols])
-            out_k.append(ks[lo:hi][rows])
-        if not out_p:
-            return empty
-        return pd.DataFrame({"probe_id": np.concatenate(out_p), "id": np.concatenate(out_i),
-                             "score": np.concatenate(out_s),
-                             "k": np.concatenate(out_k).astype(np.int32)})
+        place = np.empty(len(ids), np.int64)
+        place[pd.Series(ids).sort_values(kind="stable").index.to_numpy()] = np.arange(len(ids))
+        cell, radius = _numbers(index, "cell"), _numbers(index, "radius")
+        order = np.lexsort((radius, cell))
+        x, x_bits, cell, radius, place = (
+            _words(index)[order], _numbers(index, "popcount")[order], cell[order], radius[order], place[order])
+        found_p, found_k, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True]) if len(cell) and len(words) else [0]
+        columns_of_words = np.ascontiguousarray(words.T)
+        for start, end in zip(edges[:-1], edges[1:]):
+            away = np.zeros(len(words), np.int64)
+            for column, word in zip(columns_of_words, centres[cell[start]]):
+                away += np.bitwise_count(column ^ word)
+            reach = _reach(metric, bound, bits, x_bits[start:end].max())
+            near = np.flatnonzero((away - reach <= radius[end - 1]) & (away + reach >= radius[start]))
+            low, high = away[near] - reach[near], away[near] + reach[near]
+            for lo in range(start, end, _STRIP):
+                hi = min(lo + _STRIP, end)
+                asked = near[(low <= radius[hi - 1]) & (high >= radius[lo])]
+                for piece in range(0, len(asked), 64 * _CHUNK):
+                    some = asked[piece:piece + 64 * _CHUNK]
+                    keys = _keys(metric, words[some], bits[some], x[lo:hi], x_bits[lo:hi])
+                    rows, columns = np.nonzero(keys <= bound[some, None])
+                    found_p.append(some[rows])
+                    found_k.append((keys[rows, columns] << _POS_BITS) + place[lo + columns])
+                    waiting += len(rows)
+                    if waiting > _CANDIDATES:
+                        p, best = _best(np.concatenate(found_p), np.concatenate(found_k), k)
+                        last = np.flatnonzero(np.r_[p[1:] != p[:-1], True])
+                        full = last[np.bincount(p, minlength=len(k))[p[last]] == k[p[last]]]
+                        bound[p[full]] = np.minimum(bound[p[full]], best[full] >> _POS_BITS)
+                        found_p, found_k, waiting = [p], [best], 0
+        p, best = _best(np.concatenate(found_p), np.concatenate(found_k), k)
+        at = np.empty(len(ids), np.int64)
+        at[place] = np.arange(len(ids))
+        row = at[best & ((1 << _POS_BITS) - 1)]
+        if metric == HAMMING:
+            score = (best >> _POS_BITS).astype(np.float64)
+        else:
+            common = np.bitwise_count(words[p] & x[row]).sum(axis=1, dtype=np.int64) if len(p) else np.zeros(0)
+            union = bits[p] + x_bits[row] - common
+            score = np.where(union > 0, common / np.maximum(union, 1), 0.0)
+        return pa.table({"probe_id": pa.array(_numbers(probes, "probe_id")[p]),
+                         "id": pa.array(ids[order[row]], pa.string()), "score": pa.array(score, pa.float64()),
+                         "k": pa.array(k[p].astype(np.int32))})
 
     return run
 
 
-def grid_shape(n_probes: int, n_index: int, parallelism: int,
-               probe_cell: int = PROBE_CELL_ROWS, index_cell: int = INDEX_CELL_ROWS) -> tuple[int, int]:
-    """Probe and index block counts: cells within the bounds, and enough cells to use every core."""
-    pb = max(1, math.ceil(n_probes / probe_cell))
-    ib = max(1, math.ceil(n_index / index_cell))
-    target = 4 * max(1, parallelism)
-    while pb * ib < target and ib < max(1, n_index // 256):
-        ib += 1
-    while pb * ib < target and pb < max(1, n_probes // 64):
-        pb += 1
-    return pb, ib
+_NO_BOUND = {HAMMING: 1 << 30, TANIMOTO: int(_TANIMOTO_SCALE)}
+
 
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """An index whose rows are kept by the nearest of some centres, in blocks of bounded size.
 
-def topk_join(probes: DataFrame, index: DataFrame, metric: str = HAMMING,
+    ``rows`` holds ``id, words, popcount, cell, radius, home, block``.
+    """
+
+    rows: DataFrame
+    centres: np.ndarray
+    blocks: int
+
+
+def neighbourhoods(index: DataFrame, index_cell: int = INDEX_CELL_ROWS) -> Neighbourhoods | None:
+    """Lay out ``index`` (``id, words, popcount``) for many searches; None if it is empty.
+
+    The centres are about ``2 sqrt(n)`` of the n rows, chosen by a hash. They only decide what a search can
+    skip, never what it finds.
+    """
+    spark = index.sparkSession
+    n = index.count()
+    if n == 0:
+        return None
+    chosen = index.filter(F.pmod(F.xxhash64("id", "words"), F.lit(n)) < 2 * math.isqrt(n)).select("words")
+    centres = np.unique(np.array([r["words"] for r in chosen.collect() or index.select("words").take(1)],
+                                 dtype=np.int64).view(np.uint64), axis=0)
+    rows = index.select("id", "words", "popcount").repartition(work_partitions(spark), "id")
+    schema = "id string, words array<bigint>, popcount int, cell int, radius int"
+    placed = spark.read.parquet(write_table(rows.mapInArrow(_nearest_centre(centres), schema),
+                                            run_folder(spark, "neighbourhoods")))
+    counts = sorted((r["cell"], r["count"]) for r in placed.groupBy("cell").count().collect())
+    starts = np.cumsum([0, *(c for _, c in counts)]).tolist()
+    size = max(1, min(index_cell, max(math.ceil(n / (4 * spark.sparkContext.defaultParallelism)), 4096)))
+    layout = spark.createDataFrame([(cell, start, count) for (cell, count), start in zip(counts, starts)],
+                                   "cell int, _start bigint, _count bigint")
+    # A row's place within its neighbourhood is drawn by a hash, so that a large one spreads over several blocks.
+    home = F.pmod(F.xxhash64("id"), F.col("_count"))
+    laid = placed.join(F.broadcast(layout), "cell").withColumn("home", home).withColumn(
+        "block", F.floor((F.col("_start") + F.col("home")) / size).cast("int"))
+    return Neighbourhoods(laid.drop("_start", "_count"), centres, math.ceil(n / size))
+
+
+def topk_join(probes: DataFrame, index: DataFrame | Neighbourhoods | None, metric: str = HAMMING,
               probe_cell: int = PROBE_CELL_ROWS, index_cell: int = INDEX_CELL_ROWS) -> DataFrame:
     """Exact top-k index rows for every probe.
 
     ``probes``: ``probe_id bigint, words array<bigint>, popcount int, k int``
     (k >= 1; each probe gets min(k, index size) rows).
-    ``index``: ``id string, words array<bigint>, popcount int``, one row per id.
+    ``index``: ``id string, words array<bigint>, popcount int``, one row per id, or its ``neighbourhoods``.
     Returns ``probe_id, rank, id, score`` (score is the distance or similarity).
     """
     if metric not in (HAMMING, TANIMOTO):
         raise ValueError(f"unknown metric {metric}")
     spark = probes.sparkSession
-    n_probes = probes.count()
-    n_index = index.count()
-    schema = "probe_id bigint, id string, score double, k int"
-    if n_probes == 0 or n_index == 0:
+    near = neighbourhoods(index, index_cell) if isinstance(index, DataFrame) else index
+    if near is None:
         return spark.createDataFrame([], "probe_id bigint, rank int, id string, score double")
-    pb, ib = grid_shape(n_probes, n_index, spark.sparkContext.defaultParallelism,
-                        probe_cell, index_cell)
-    cells = pb * ib
-    p = (probes.select("probe_id", "words", "popcount", F.col("k").cast("int").alias("k"))
-         .withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.lit(pb)))
-         .withColumn("ib", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ib - 1).cast("long"))))
-         .repartition(cells, "pb", "ib"))
-    x = (index.select("id", "words", "popcount")
-         .withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(ib)))
-         .withColumn("pb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pb - 1).cast("long"))))
-         .repartition(cells, "pb", "ib"))
-    local = p.groupBy("pb", "ib").cogroup(x.groupBy("pb", "ib")).applyInPandas(
-        _cell_topk(metric), schema)
+    asked = (probes.select("probe_id", "words", F.col("popcount").cast("int").alias("popcount"),
+                           F.col("k").cast("int").alias("k")).repartition(work_partitions(spark), "probe_id"))
+    schema = "probe_id bigint, words array<bigint>, popcount int, k int"
+    placed = asked.mapInArrow(_nearest_centre(near.centres), f"{schema}, cell int, radius int")
+    homes = near.rows.filter(F.col("home") < HOME_ROWS).select("cell", "words", "popcount")
+    bounded = spark.read.parquet(write_table(
+        placed.groupBy("cell").cogroup(homes.groupBy("cell")).applyInArrow(_first_bound(metric), f"{schema}, bound bigint"),
+        run_folder(spark, "bounded_probes")))
+    pb = max(1, math.ceil(bounded.count() / probe_cell))
+    p = (bounded.withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.lit(pb)).cast("int"))
+         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(near.blocks - 1)))))
+    x = near.rows.withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))).drop("home")
+    cells, keys = pb * near.blocks, ["pb", "block"]
+    local = p.repartition(cells, *keys).groupBy(*keys).cogroup(x.repartition(cells, *keys).groupBy(*keys)).applyInArrow(
+        _cell_topk(metric, near.centres), "probe_id bigint, id string, score double, k int")
     primary = F.col("score").asc() if metric == HAMMING else F.col("score").desc()
     w = Window.partitionBy("probe_id").orderBy(primary, F.col("id").asc())
     ranked = local.withColumn("rank", F.row_number().over(w))
@@ -185,7 +311,10 @@ def topk_join_banded(probes: DataFrame, index: DataFrame, band_width: int = 8, r
     pb = max(1, math.ceil(n_probes / probe_cell))
     lo = F.floor((F.col("popcount") - radius) / band_width).cast("int")
     hi = F.floor((F.col("popcount") + radius) / band_width).cast("int")
-    p = (probes.select("probe_id", "words", "popcount", F.col("k").cast("int").alias("k"))
+    # Distances from the fingerprint without set bits are popcounts, so that one is the centre of all bands.
+    centre = np.zeros((1, len(index.select("words").first()["words"])), dtype=np.uint64)
+    p = (probes.select("probe_id", "words", "popcount", F.col("k").cast("int").alias("k"),
+                       F.lit(radius).cast("long").alias("bound"))
          .withColumn("band", F.explode(F.sequence(lo, hi)))
          .withColumn("_subs", F.element_at(sub_map, F.col("band")))
          .filter(F.col("_subs").isNotNull())
@@ -197,8 +326,9 @@ def topk_join_banded(probes: DataFrame, index: DataFrame, band_width: int = 8, r
     cells = max(1, sum(subs.values()) * pb)
     keys = ["band", "sub", "pb"]
     local = (p.repartition(cells, *keys).groupBy(*keys)
-             .cogroup(x.select("id", "words", "popcount", *keys).repartition(cells, *keys).groupBy(*keys))
-             .applyInPandas(_cell_topk(HAMMING), "probe_id bigint, id string, score double, k int"))
+             .cogroup(x.select("id", "words", "popcount", F.lit(0).alias("cell"), F.col("popcount").alias("radius"), *keys)
+                      .repartition(cells, *keys).groupBy(*keys))
+             .applyInArrow(_cell_topk(HAMMING, centre), "probe_id bigint, id string, score double, k int"))
     w = Window.partitionBy("probe_id").orderBy(F.col("score").asc(), F.col("id").asc())
     ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
     summary = ranked.groupBy("probe_id").agg(F.count(F.lit(1)).alias("_found"), F.max("score").alias("_kth"),

@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +85,29 @@ def test_bitstring_round_trip(spark):
     for r in out:
         assert r["back"] == r["b"] and r["pop"] == r["b"].count("1")
     assert FP.words_from_bits("1" + "0" * 63) == [-(1 << 63)]
+
+
+@pytest.mark.parametrize("metric", [S.HAMMING, S.TANIMOTO])
+def test_far_rows_are_skipped(monkeypatch, metric):
+    # Made-up fingerprints in eight groups that share most of their bits.
+    rng = np.random.default_rng(3)
+    roots = rng.random((8, 1024)) < 0.05
+    bits = np.repeat(roots, 100, axis=0) ^ (rng.random((800, 1024)) < 0.003)
+    words = np.packbits(bits, axis=1).view(">u8").astype(np.int64)
+    centres = np.packbits(roots, axis=1).view(">u8").astype(np.uint64)
+    rows = pa.table({"id": [f"id{i:03d}" for i in range(800)], "words": words.tolist(),
+                     "popcount": pa.array(bits.sum(axis=1), pa.int32())})
+    placed = pa.Table.from_batches(S._nearest_centre(centres)(rows.to_batches()))
+    scored, keys = [], S._keys
+    monkeypatch.setattr(S, "_keys", lambda m, a, *rest: scored.append(len(a) * len(rest[1])) or keys(m, a, *rest))
+    probes = rows.slice(0, 800).select(["words", "popcount"]).append_column(
+        "probe_id", pa.array(range(800))).append_column("k", pa.array([5] * 800))
+    bounded = S._first_bound(metric)(probes.slice(0, 100), rows.slice(0, 100))
+    scored.clear()
+    found = S._cell_topk(metric, centres)(bounded, placed).to_pandas()
+    assert sum(scored) < 100 * 800 / 4
+    common = bits[:100].astype(int) @ bits.astype(int).T
+    total = bits[:100].sum(axis=1)[:, None] + bits.sum(axis=1)
+    distance = total - 2 * common if metric == S.HAMMING else -common / (total - common)
+    want = np.argsort(distance, axis=1, kind="stable")[:, :5]
+    assert found["id"].tolist() == [f"id{i:03d}" for i in want.ravel()]
