@@ -8,6 +8,8 @@ words and the popcount, so searches never touch the float arrays again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from chemtide.sources.tables import work_partitions
 COMPOUND_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "reactive", "purchasable",
                     "tranche_name", "SPS", "FractionCSP3", "RingCount", "ecfp"]
 SEARCH_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "purchasable"]
+# Rows that one task holds while it removes repeats; with their fingerprints about 300 MB.
+ROWS_PER_TASK = 65_536
 CHANGE_TYPES = ("insert", "update_preimage", "update_postimage", "delete")
 
 
@@ -41,7 +45,8 @@ def one_row_per_key(df: DataFrame, key: str = "zinc_id", columns: list[str] | No
     # Hash-partition on the key first: the map side only reads and hashes the
     # key, and the aggregation (with its per-row hashing) runs in parallel after
     # the shuffle, reusing that partitioning.
-    df = df.repartition(work_partitions(df.sparkSession), key)
+    # A large table gets more partitions, so that the rows of one task fit its memory.
+    df = df.repartition(max(work_partitions(df.sparkSession), math.ceil(df.count() / ROWS_PER_TASK)), key)
     fp = _row_hash(columns)
     agg = [F.first(F.struct(*[F.col(c) for c in columns])).alias("_r")]
     if with_conflicts:

@@ -100,3 +100,14 @@ def test_nulls_in_different_columns_are_different_rows(spark):
     rows = spark.createDataFrame([row | {"mwt": 1.0}, row | {"logp": 1.0}], CATALOG)
     assert [r["_conflict"] for r in CAT.index_candidates(rows).collect()] == [True]
     assert [r["_conflict"] for r in CAT.search_candidates(rows).collect()] == [True]
+
+
+def test_large_tables_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(CAT, "ROWS_PER_TASK", 5)
+    rows = spark.range(200).selectExpr("cast(id % 100 as string) as zinc_id", "1 as n")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        one = CAT.one_row_per_key(rows)
+        assert one.count() == 100 and one.rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
