@@ -12,12 +12,13 @@ One probe is a scan with an unrolled popcount expression and a
 reach the single final merge.
 
 Many probes are a block-nested-loop join laid out as a grid that skips most
-pairs. Index rows are kept by the nearest of some centres. A probe's k-th best row
+pairs. Equal fingerprints are compared once, whatever number of probes or index rows
+share them. Index rows are kept by the nearest of some centres. A probe's k-th best row
 near its own centre bounds its answer, and the triangle inequality then tells
 which rows cannot be within that bound. Probes meet the index in cells of bounded
-size, one task each, which score the remaining rows with vectorised popcounts on packed
-64-bit words and emit at most k rows per probe, so no pair ever becomes a row.
-A window on the probe id merges the per-cell lists.
+size, one task each. A cell first compares the bits that vary most, which
+rules out nearly all remaining rows, and emits at most k rows per probe, so no pair
+ever becomes a row. A window on the probe id merges the per-cell lists.
 """
 
 from __future__ import annotations
@@ -42,15 +43,22 @@ TANIMOTO = "tanimoto"
 # Bounds of the grid: probe rows and index rows that one task holds.
 PROBE_CELL_ROWS = 262_144
 INDEX_CELL_ROWS = 262_144
-# Index rows of a neighbourhood that give a probe its first bound.
+# Index rows of one neighbourhood that give a probe its first bound.
 HOME_ROWS = 2048
-# Index rows scored together, and probes scored at once against them.
-_STRIP = 128
+# The bound comes from this many neighbourhoods at least, and from more until they hold so many rows.
+_HOMES = 3
+_LEAST_HOME_ROWS = 1024
+# Index rows compared together, and probes scored at once against them.
+_STRIP = 64
 _CHUNK = 256
+# Bits compared before all others.
+_FIRST_BITS = 256
 # Candidates kept before they are cut to the best k of each probe.
 _CANDIDATES = 4_000_000
 _TANIMOTO_SCALE = float(1 << 38)
 _POS_BITS = 24
+# Copies of one fingerprint that are counted for a bound, one less than a power of two.
+_MOST_COPIES = (1 << 16) - 1
 
 
 def _words(table: pa.Table | pa.RecordBatch, column: str = "words") -> np.ndarray:
@@ -67,50 +75,59 @@ def _numbers(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
     return table.column(column).to_numpy().astype(np.int64)
 
 
-def _count_bits(a: np.ndarray, b: np.ndarray, operation=np.bitwise_xor) -> np.ndarray:
-    """Set bits of ``operation`` for every row of ``a`` with every row of ``b``, in pieces that fit the cache."""
-    out = np.zeros((len(a), len(b)), dtype=np.int32)
-    a, b = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
-    for left in range(0, out.shape[0], _CHUNK):
-        for right in range(0, out.shape[1], _STRIP):
-            part = out[left:left + _CHUNK, right:right + _STRIP]
-            for x, y in zip(a, b):
-                part += np.bitwise_count(operation(x[left:left + _CHUNK, None], y[None, right:right + _STRIP]))
+def _unpacked(words: np.ndarray) -> np.ndarray:
+    """One column of 0 or 1 for each bit."""
+    return np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=1)
+
+
+def _common_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits set in both, for every row of ``a`` with every row of ``b``."""
+    out = np.empty((len(a), len(b)), dtype=np.int32)
+    right = _unpacked(b).astype(np.float32).T
+    for lo in range(0, len(a), _CHUNK):
+        out[lo:lo + _CHUNK] = _unpacked(a[lo:lo + _CHUNK]).astype(np.float32) @ right
     return out
 
 
-def _keys(metric: str, a: np.ndarray, a_bits: np.ndarray, b: np.ndarray, b_bits: np.ndarray) -> np.ndarray:
-    """Scores of all pairs as whole numbers, lower is nearer."""
+def _score_keys(metric: str, common: np.ndarray, a_bits: np.ndarray, b_bits: np.ndarray) -> np.ndarray:
+    """Scores as whole numbers, lower is nearer."""
     if metric == HAMMING:
-        return _count_bits(a, b).astype(np.int64)
-    common = _count_bits(a, b, np.bitwise_and)
-    union = a_bits[:, None] + b_bits[None, :] - common
+        return (a_bits + b_bits - 2 * common).astype(np.int64)
+    union = a_bits + b_bits - common
     similarity = np.where(union > 0, common / np.maximum(union, 1), 0.0)
     return np.floor((1.0 - similarity) * _TANIMOTO_SCALE).astype(np.int64)
 
 
-def _reach(metric: str, bound: np.ndarray, bits: np.ndarray, most_bits: int) -> np.ndarray:
-    """The Hamming distance within which all rows of at most ``most_bits`` bits lie that score up to ``bound``.
+def _keys(metric: str, a: np.ndarray, a_bits: np.ndarray, b: np.ndarray, b_bits: np.ndarray) -> np.ndarray:
+    """The score keys of all pairs."""
+    return _score_keys(metric, _common_bits(a, b), a_bits[:, None], b_bits[None, :])
+
+
+def _reach(metric: str, bound: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``u, v``: all rows that score up to ``bound`` lie within a Hamming distance of ``u + v * (their bits)``.
 
     A Tanimoto distance t of fingerprints with a and b bits is a Hamming distance of t (a + b) / (2 - t).
     """
     if metric == HAMMING:
-        return bound
+        return bound.astype(np.float64), np.zeros(len(bound))
     t = np.minimum((bound + 1) / _TANIMOTO_SCALE, 1.0)
-    return np.ceil(t * (bits + most_bits) / (2.0 - t)).astype(np.int64)
+    return t * bits / (2.0 - t), t / (2.0 - t)
 
 
 def _nearest_centre(centres: np.ndarray):
     """Add the nearest of ``centres`` to each row, as ``cell`` and the distance ``radius``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = _unpacked(centres).astype(np.float32).T
+        centre_bits = columns.sum(axis=0)
         for batch in batches:
             words = _words(batch)
             cell, radius = np.empty(len(words), np.int32), np.empty(len(words), np.int32)
             for lo in range(0, len(words), _CHUNK):
-                distance = _count_bits(words[lo:lo + _CHUNK], centres)
+                bits = _unpacked(words[lo:lo + _CHUNK]).astype(np.float32)
+                distance = centre_bits - 2 * (bits @ columns)
                 cell[lo:lo + _CHUNK] = distance.argmin(axis=1)
-                radius[lo:lo + _CHUNK] = distance.min(axis=1)
+                radius[lo:lo + _CHUNK] = distance.min(axis=1) + bits.sum(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(radius)],
                                              names=[*batch.schema.names, "cell", "radius"])
 
@@ -118,17 +135,24 @@ def _nearest_centre(centres: np.ndarray):
 
 
 def _first_bound(metric: str):
-    """Each probe's k-th best score among the given rows, which its k-th best of all rows cannot exceed."""
+    """Each probe's k-th best score among the given rows, which its k-th best of all rows cannot exceed.
+
+    A row with ``copies`` counts as often as these say.
+    """
 
     def run(probes: pa.Table, rows: pa.Table) -> pa.Table:
         words, bits, k = _words(probes), _numbers(probes, "popcount"), _numbers(probes, "k")
         bound = np.full(len(k), _NO_BOUND[metric], dtype=np.int64)
         if len(rows):
             x, x_bits = _words(rows), _numbers(rows, "popcount")
+            copies = _numbers(rows, "copies") if "copies" in rows.column_names else np.ones(len(x), np.int64)
+            copies = np.minimum(copies, _MOST_COPIES)
             for lo in range(0, len(k), _CHUNK):
-                keys = np.sort(_keys(metric, words[lo:lo + _CHUNK], bits[lo:lo + _CHUNK], x, x_bits), axis=1)
-                some = np.flatnonzero(k[lo:lo + _CHUNK] <= len(x))
-                bound[lo + some] = keys[some, k[lo + some] - 1]
+                keys = _keys(metric, words[lo:lo + _CHUNK], bits[lo:lo + _CHUNK], x, x_bits)
+                keys = np.sort(keys * (_MOST_COPIES + 1) + copies, axis=1)
+                at = (np.cumsum(keys & _MOST_COPIES, axis=1) < k[lo:lo + _CHUNK, None]).sum(axis=1)
+                some = np.flatnonzero(at < len(x))
+                bound[lo + some] = keys[some, at[some]] // (_MOST_COPIES + 1)
         return probes.select(["probe_id", "words", "popcount", "k"]).append_column("bound", pa.array(bound))
 
     return run
@@ -145,10 +169,11 @@ def _best(probe: np.ndarray, key: np.ndarray, k: np.ndarray) -> tuple[np.ndarray
 
 
 def _cell_topk(metric: str, centres: np.ndarray):
-    """The scorer of one grid cell: its best rows for each probe, skipping rows that are too far by their radius.
+    """The scorer of one grid cell: its best rows for each probe, skipping rows that are provably too far.
 
     By the triangle inequality a row at distance r from its centre is at least ``|d - r|`` away from a probe
-    at distance d from that centre.
+    at distance d from that centre. Rows within reach are first compared by the bits that vary most, whose
+    differences alone may exceed the bound.
     """
 
     def run(probes: pa.Table, index: pa.Table) -> pa.Table:
@@ -164,25 +189,46 @@ def _cell_topk(metric: str, centres: np.ndarray):
         x, x_bits, cell, radius, place = (
             _words(index)[order], _numbers(index, "popcount")[order], cell[order], radius[order], place[order])
         found_p, found_k, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-        edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True]) if len(cell) and len(words) else [0]
-        columns_of_words = np.ascontiguousarray(words.T)
-        for start, end in zip(edges[:-1], edges[1:]):
-            away = np.zeros(len(words), np.int64)
-            for column, word in zip(columns_of_words, centres[cell[start]]):
-                away += np.bitwise_count(column ^ word)
-            reach = _reach(metric, bound, bits, x_bits[start:end].max())
-            near = np.flatnonzero((away - reach <= radius[end - 1]) & (away + reach >= radius[start]))
-            low, high = away[near] - reach[near], away[near] + reach[near]
+        if len(ids) and len(words):
+            edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
+            here = centres[cell[edges[:-1]]]
+            away = np.empty((len(here), len(words)), np.int32)
+            for lo in range(0, len(words), 16 * _CHUNK):
+                some = slice(lo, lo + 16 * _CHUNK)
+                away[:, some] = (bits[some, None] + np.bitwise_count(here).sum(axis=1, dtype=np.int64)
+                                 - 2 * _common_bits(words[some], here)).T
+            common = _unpacked(x[::len(x) // 4096 + 1]).mean(axis=0)
+            first = np.argsort(-common * (1 - common), kind="stable")[:_FIRST_BITS]
+            asked_bits = np.concatenate([_unpacked(words[lo:lo + 16 * _CHUNK])[:, first]
+                                         for lo in range(0, len(words), 16 * _CHUNK)])
+            asked_sum = asked_bits.sum(axis=1, dtype=np.int64)
+        else:
+            edges = [0]
+        for at, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+            fixed, by_bits = _reach(metric, bound, bits)
+            reach = np.ceil(fixed + by_bits * x_bits[start:end].max())
+            near = np.flatnonzero((away[at] - reach <= radius[end - 1]) & (away[at] + reach >= radius[start]))
+            low, high = away[at][near] - reach[near], away[at][near] + reach[near]
+            row_bits = _unpacked(x[start:end])[:, first]
+            # The product of a probe's and a row's columns is what the bound leaves after the first bits; half a bit
+            # makes up for rounding.
+            rows_side = np.column_stack([2 * row_bits, np.ones(end - start), x_bits[start:end],
+                                         -row_bits.sum(axis=1, dtype=np.int64)]).astype(np.float32)
+            asked_side = np.column_stack([fixed - asked_sum + 0.5, by_bits, np.ones(len(words))]).astype(np.float32)
             for lo in range(start, end, _STRIP):
                 hi = min(lo + _STRIP, end)
                 asked = near[(low <= radius[hi - 1]) & (high >= radius[lo])]
-                for piece in range(0, len(asked), 64 * _CHUNK):
-                    some = asked[piece:piece + 64 * _CHUNK]
-                    keys = _keys(metric, words[some], bits[some], x[lo:hi], x_bits[lo:hi])
-                    rows, columns = np.nonzero(keys <= bound[some, None])
-                    found_p.append(some[rows])
-                    found_k.append((keys[rows, columns] << _POS_BITS) + place[lo + columns])
-                    waiting += len(rows)
+                for piece in range(0, len(asked), 16 * _CHUNK):
+                    some = asked[piece:piece + 16 * _CHUNK]
+                    left = np.empty((len(some), rows_side.shape[1]), np.float32)
+                    left[:, :-3], left[:, -3:] = asked_bits[some], asked_side[some]
+                    rows, columns = np.divmod(np.flatnonzero(left @ rows_side[lo - start:hi - start].T >= 0), hi - lo)
+                    p, columns = some[rows], columns + lo
+                    keys = _score_keys(metric, _common_of_pairs(words, p, x, columns), bits[p], x_bits[columns])
+                    keep = keys <= bound[p]
+                    found_p.append(p[keep])
+                    found_k.append((keys[keep] << _POS_BITS) + place[columns[keep]])
+                    waiting += len(found_p[-1])
                     if waiting > _CANDIDATES:
                         p, best = _best(np.concatenate(found_p), np.concatenate(found_k), k)
                         last = np.flatnonzero(np.r_[p[1:] != p[:-1], True])
@@ -196,7 +242,7 @@ def _cell_topk(metric: str, centres: np.ndarray):
         if metric == HAMMING:
             score = (best >> _POS_BITS).astype(np.float64)
         else:
-            common = np.bitwise_count(words[p] & x[row]).sum(axis=1, dtype=np.int64) if len(p) else np.zeros(0)
+            common = _common_of_pairs(words, p, x, row)
             union = bits[p] + x_bits[row] - common
             score = np.where(union > 0, common / np.maximum(union, 1), 0.0)
         return pa.table({"probe_id": pa.array(_numbers(probes, "probe_id")[p]),
@@ -206,38 +252,66 @@ def _cell_topk(metric: str, centres: np.ndarray):
     return run
 
 
+def _common_of_pairs(a: np.ndarray, rows: np.ndarray, b: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Bits set in both, for each row of ``a`` with its other row of ``b``."""
+    if not len(rows):
+        return np.zeros(0, np.int64)
+    return np.bitwise_count(a[rows] & b[others]).sum(axis=1, dtype=np.int64)
+
+
 _NO_BOUND = {HAMMING: 1 << 30, TANIMOTO: int(_TANIMOTO_SCALE)}
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """An index whose rows are kept by the nearest of some centres, in blocks of bounded size.
+    """The distinct fingerprints of an index, kept by the nearest of some centres, in blocks of bounded size.
 
-    ``rows`` holds ``id, words, popcount, cell, radius, home, block``.
+    ``rows`` holds ``id, words, popcount, copies, cell, radius, home, block``, with the first id that has the
+    fingerprint; ``members`` holds ``first, id`` for all ids; ``homes`` names the cells near each ``cell``.
     """
 
     rows: DataFrame
+    members: DataFrame
+    homes: DataFrame
     centres: np.ndarray
     blocks: int
 
 
+def _near_cells(centres: np.ndarray, counts: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """``cell, near``: for each centre the cells, nearest first, that give its probes their first bound."""
+    cells = np.array(sorted(counts))
+    rows = np.array([min(counts[c], HOME_ROWS) for c in cells.tolist()])
+    bits = np.bitwise_count(centres).sum(axis=1, dtype=np.int64)
+    for lo in range(0, len(centres), _CHUNK):
+        distance = bits[cells] - 2 * _common_bits(centres[lo:lo + _CHUNK], centres[cells])
+        for cell, order in enumerate(np.argsort(distance, axis=1, kind="stable"), lo):
+            n = max(_HOMES, int(np.searchsorted(np.cumsum(rows[order]), _LEAST_HOME_ROWS)) + 1)
+            yield from ((cell, near) for near in cells[order[:n]].tolist())
+
+
 def neighbourhoods(index: DataFrame, index_cell: int = INDEX_CELL_ROWS) -> Neighbourhoods | None:
     """Lay out ``index`` (``id, words, popcount``) for many searches; None if it is empty.
 
-    The centres are about ``2 sqrt(n)`` of the n rows, chosen by a hash. They only decide what a search can
-    skip, never what it finds.
+    The centres are about ``2 sqrt(n)`` of the n distinct fingerprints, chosen by a hash. They only decide what a
+    search can skip, never what it finds.
     """
     spark = index.sparkSession
-    n = index.count()
+    folder = run_folder(spark, "neighbourhoods")
+    distinct = spark.read.parquet(write_table(
+        index.groupBy("words", "popcount").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
+        f"{folder}/distinct"))
+    n = distinct.count()
     if n == 0:
         return None
-    chosen = index.filter(F.pmod(F.xxhash64("id", "words"), F.lit(n)) < 2 * math.isqrt(n)).select("words")
-    centres = np.unique(np.array([r["words"] for r in chosen.collect() or index.select("words").take(1)],
+    members = spark.read.parquet(write_table(
+        index.select("id", "words").join(distinct.select("words", F.col("id").alias("first")), "words").select("first", "id"),
+        f"{folder}/members"))
+    chosen = distinct.filter(F.pmod(F.xxhash64("id", "words"), F.lit(n)) < 2 * math.isqrt(n)).select("words")
+    centres = np.unique(np.array([r["words"] for r in chosen.collect() or distinct.select("words").take(1)],
                                  dtype=np.int64).view(np.uint64), axis=0)
-    rows = index.select("id", "words", "popcount").repartition(work_partitions(spark), "id")
-    schema = "id string, words array<bigint>, popcount int, cell int, radius int"
-    placed = spark.read.parquet(write_table(rows.mapInArrow(_nearest_centre(centres), schema),
-                                            run_folder(spark, "neighbourhoods")))
+    rows = distinct.select("id", "words", "popcount", "copies").repartition(work_partitions(spark), "id")
+    schema = "id string, words array<bigint>, popcount int, copies bigint, cell int, radius int"
+    placed = spark.read.parquet(write_table(rows.mapInArrow(_nearest_centre(centres), schema), f"{folder}/placed"))
     counts = sorted((r["cell"], r["count"]) for r in placed.groupBy("cell").count().collect())
     starts = np.cumsum([0, *(c for _, c in counts)]).tolist()
     size = max(1, min(index_cell, max(math.ceil(n / (4 * spark.sparkContext.defaultParallelism)), 4096)))
@@ -247,7 +321,8 @@ def neighbourhoods(index: DataFrame, index_cell: int = INDEX_CELL_ROWS) -> Neigh
     home = F.pmod(F.xxhash64("id"), F.col("_count"))
     laid = placed.join(F.broadcast(layout), "cell").withColumn("home", home).withColumn(
         "block", F.floor((F.col("_start") + F.col("home")) / size).cast("int"))
-    return Neighbourhoods(laid.drop("_start", "_count"), centres, math.ceil(n / size))
+    homes = spark.createDataFrame(list(_near_cells(centres, dict(counts))), "cell int, near int")
+    return Neighbourhoods(laid.drop("_start", "_count"), members, homes, centres, math.ceil(n / size))
 
 
 def topk_join(probes: DataFrame, index: DataFrame | Neighbourhoods | None, metric: str = HAMMING,
@@ -265,26 +340,45 @@ def topk_join(probes: DataFrame, index: DataFrame | Neighbourhoods | None, metri
     near = neighbourhoods(index, index_cell) if isinstance(index, DataFrame) else index
     if near is None:
         return spark.createDataFrame([], "probe_id bigint, rank int, id string, score double")
-    asked = (probes.select("probe_id", "words", F.col("popcount").cast("int").alias("popcount"),
-                           F.col("k").cast("int").alias("k")).repartition(work_partitions(spark), "probe_id"))
+    folder = run_folder(spark, "probes")
+    given = spark.read.parquet(write_table(probes.select(
+        "probe_id", "words", F.col("popcount").cast("int").alias("popcount"), F.col("k").cast("int").alias("k")),
+        f"{folder}/given"))
+    # Equal questions are searched once, under a number of their own.
+    asked = spark.read.parquet(write_table(
+        given.select("words", "popcount", "k").distinct().withColumn("probe_id", F.monotonically_increasing_id()),
+        f"{folder}/asked")).select("probe_id", "words", "popcount", "k")
     schema = "probe_id bigint, words array<bigint>, popcount int, k int"
-    placed = asked.mapInArrow(_nearest_centre(near.centres), f"{schema}, cell int, radius int")
-    homes = near.rows.filter(F.col("home") < HOME_ROWS).select("cell", "words", "popcount")
+    placed = asked.repartition(work_partitions(spark), "probe_id").mapInArrow(
+        _nearest_centre(near.centres), f"{schema}, cell int, radius int")
+    homes = (near.rows.filter(F.col("home") < HOME_ROWS).select(F.col("cell").alias("near"), "words", "popcount", "copies")
+             .join(F.broadcast(near.homes), "near").drop("near"))
     bounded = spark.read.parquet(write_table(
         placed.groupBy("cell").cogroup(homes.groupBy("cell")).applyInArrow(_first_bound(metric), f"{schema}, bound bigint"),
-        run_folder(spark, "bounded_probes")))
-    pb = max(1, math.ceil(bounded.count() / probe_cell))
+        f"{folder}/bounded"))
+    n, most = bounded.agg(F.count(F.lit(1)), F.coalesce(F.max("k"), F.lit(1))).first()
+    pb = max(1, math.ceil(n / probe_cell))
     p = (bounded.withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.lit(pb)).cast("int"))
          .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(near.blocks - 1)))))
-    x = near.rows.withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))).drop("home")
+    x = near.rows.withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))).drop("home", "copies")
     cells, keys = pb * near.blocks, ["pb", "block"]
     local = p.repartition(cells, *keys).groupBy(*keys).cogroup(x.repartition(cells, *keys).groupBy(*keys)).applyInArrow(
         _cell_topk(metric, near.centres), "probe_id bigint, id string, score double, k int")
+    # A fingerprint whose first id is not among the k best has no id among them.
+    firsts = _ranked(local, metric).select(F.col("probe_id").alias("asked"), F.col("id").alias("first"), "score")
+    members = (near.members.withColumn("place", F.row_number().over(Window.partitionBy("first").orderBy("id")))
+               .filter(F.col("place") <= most))
+    askers = given.join(asked.select("words", "k", F.col("probe_id").alias("asked")), ["words", "k"]).select(
+        "probe_id", "asked", "k")
+    found = firsts.join(members, "first").join(askers, "asked").filter(F.col("place") <= F.col("k"))
+    return _ranked(found, metric).select("probe_id", F.col("rank").cast("int").alias("rank"), "id", "score")
+
+
+def _ranked(hits: DataFrame, metric: str) -> DataFrame:
+    """The k best hits of each probe with their ``rank``."""
     primary = F.col("score").asc() if metric == HAMMING else F.col("score").desc()
     w = Window.partitionBy("probe_id").orderBy(primary, F.col("id").asc())
-    ranked = local.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= F.col("k")).select(
-        "probe_id", F.col("rank").cast("int").alias("rank"), "id", "score")
+    return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
 
 
 def topk_join_banded(probes: DataFrame, index: DataFrame, band_width: int = 8, radius: int = 16,

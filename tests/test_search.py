@@ -111,3 +111,29 @@ def test_far_rows_are_skipped(monkeypatch, metric):
     distance = total - 2 * common if metric == S.HAMMING else -common / (total - common)
     want = np.argsort(distance, axis=1, kind="stable")[:, :5]
     assert found["id"].tolist() == [f"id{i:03d}" for i in want.ravel()]
+
+
+def test_equal_fingerprints_are_compared_once(spark):
+    # Made-up fingerprints: three patterns shared by 300 rows, each asked twice.
+    words = [[0b1011, 0], [0b1111, 1], [1 << 40, 7]]
+    counts = [sum(w.bit_count() for w in ws) for ws in words]
+    index = spark.createDataFrame([(f"id{i:03d}", words[i % 3], counts[i % 3]) for i in range(300)],
+                                  "id string, words array<bigint>, popcount int")
+    laid = S.neighbourhoods(index)
+    assert laid.rows.count() == 3 and {r.copies for r in laid.rows.collect()} == {100}
+    probes = spark.createDataFrame([(i, words[i % 3], counts[i % 3], 150) for i in range(6)],
+                                   "probe_id bigint, words array<bigint>, popcount int, k int")
+    for metric in (S.HAMMING, S.TANIMOTO):
+        found = {}
+        for r in S.topk_join(probes, laid, metric).orderBy("probe_id", "rank").collect():
+            found.setdefault(r.probe_id, []).append(r.id)
+        assert [len(found[i]) for i in range(6)] == [150] * 6
+        assert found[0] == found[3] == [f"id{i:03d}" for i in [*range(0, 300, 3), *range(1, 150, 3)]]
+
+
+def test_first_bound_covers_probes_that_ask_for_more_than_their_own_neighbourhood():
+    centres = np.array([[1 << i] for i in range(40)], dtype=np.uint64)
+    near = {}
+    for cell, other in S._near_cells(centres, dict.fromkeys(range(40), 100)):
+        near.setdefault(cell, []).append(other)
+    assert all(len(v) * 100 >= S._LEAST_HOME_ROWS and v[0] == cell for cell, v in near.items()) and len(near) == 40
