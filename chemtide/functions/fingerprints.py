@@ -7,12 +7,14 @@ A fingerprint travels in three forms:
 - ``array<bigint>`` of 64-bit words, bit 0 being the most significant bit of
   word 0, used for popcount arithmetic (``bit_count`` of XOR and AND).
 
-All functions are built-in Spark expressions, so they stay inside whole-stage
-code generation.
+All functions but ``vector_words`` are built-in Spark expressions, so they stay inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +97,28 @@ def with_words(df: DataFrame, source: str, out: str = "words", n_bits: int = N_B
             .drop(tmp))
 
 
+def vector_words(col: Column, n_bits: int = N_BITS) -> Column:
+    """The packed words of an ``array<float>`` fingerprint, null where ``vector_is_usable`` is false.
+
+    A whole batch is packed at once, which takes a small part of the time that one expression per element does.
+    """
+    if n_bits % 64:
+        raise ValueError("n_bits must be a multiple of 64")
+
+    def pack(vectors: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(vectors), dtype=object)
+        fits = np.flatnonzero([v is not None and len(v) == n_bits for v in vectors])
+        if len(fits):
+            values = np.stack([np.asarray(vectors.iloc[i], dtype=np.float64) for i in fits])
+            binary = ((values == 0.0) | (values == 1.0)).all(axis=1)
+            words = np.packbits(values[binary] == 1.0, axis=1).view(">i8").astype(np.int64)
+            for i, row in zip(fits[binary], words):
+                out.iat[i] = row
+        return out
+
+    return F.pandas_udf(pack, "array<bigint>")(col)
+
+
 def _unrolled_sum(terms: list[Column]) -> Column:
     total = terms[0]
     for t in terms[1:]:

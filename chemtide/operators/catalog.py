@@ -92,10 +92,11 @@ def search_candidates(compounds: DataFrame, n_bits: int = FP.N_BITS) -> DataFram
     Fingerprints are packed while the catalog is read, so 128 bytes of each are
     shuffled and not 4 KB.
     """
-    scanned = compounds.select(
-        *SEARCH_COLUMNS, _row_hash(COMPOUND_COLUMNS).alias("_row"),
-        index_exclusion_reason("ecfp", n_bits).alias("reason"), "ecfp")
-    slim = FP.with_words(scanned, "ecfp", n_bits=n_bits).drop("ecfp")
+    reason = (F.when(F.col("_size").isNull(), F.lit("null fingerprint")).when(F.col("_size") != n_bits, F.lit("wrong length"))
+              .when(F.col("words").isNull(), F.lit("non-binary values")))
+    slim = compounds.select(
+        *SEARCH_COLUMNS, _row_hash(COMPOUND_COLUMNS).alias("_row"), FP.vector_length(F.col("ecfp")).alias("_size"),
+        FP.vector_words(F.col("ecfp"), n_bits).alias("words")).withColumn("reason", reason)
     kept = [*SEARCH_COLUMNS, "reason", "words"]
     rows = slim.groupBy("zinc_id").agg(
         F.first(F.struct(*kept)).alias("r"), (F.min("_row") != F.max("_row")).alias("_conflict"))

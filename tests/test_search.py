@@ -137,3 +137,14 @@ def test_first_bound_covers_probes_that_ask_for_more_than_their_own_neighbourhoo
     for cell, other in S._near_cells(centres, dict.fromkeys(range(40), 100)):
         near.setdefault(cell, []).append(other)
     assert all(len(v) * 100 >= S._LEAST_HOME_ROWS and v[0] == cell for cell, v in near.items()) and len(near) == 40
+
+
+def test_vectors_are_packed_as_their_texts_are(spark):
+    # Made-up vectors, some of them unusable.
+    good = [[float(i % 7 == j) for i in range(128)] for j in range(3)]
+    odd = [None, [1.0] * 127, [0.5] * 128, [None] + [0.0] * 127, [float("nan")] * 128]
+    df = spark.createDataFrame([(v,) for v in good + odd], "v array<float>")
+    usable = FP.vector_is_usable(F.col("v"), 128)
+    rows = FP.with_words(df, "v", n_bits=128).select(
+        F.when(usable, F.col("words")).alias("want"), FP.vector_words(F.col("v"), 128).alias("got")).collect()
+    assert [r.got for r in rows] == [r.want for r in rows] and sum(r.got is None for r in rows) == len(odd)
