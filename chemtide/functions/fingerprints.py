@@ -14,7 +14,8 @@ whole-stage code generation.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,18 +106,17 @@ def vector_words(col: Column, n_bits: int = N_BITS) -> Column:
     if n_bits % 64:
         raise ValueError("n_bits must be a multiple of 64")
 
-    def pack(vectors: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(vectors), dtype=object)
-        fits = np.flatnonzero([v is not None and len(v) == n_bits for v in vectors])
-        if len(fits):
-            values = np.stack([np.asarray(vectors.iloc[i], dtype=np.float64) for i in fits])
-            binary = ((values == 0.0) | (values == 1.0)).all(axis=1)
-            words = np.packbits(values[binary] == 1.0, axis=1).view(">i8").astype(np.int64)
-            for i, row in zip(fits[binary], words):
-                out.iat[i] = row
-        return out
-
-    return F.pandas_udf(pack, "array<bigint>")(col)
+    def pack(vectors: pa.Array) -> pa.Array:
+        usable = pc.fill_null(pc.equal(pc.list_value_length(vectors), n_bits), False).to_numpy(zero_copy_only=False)
+        values = vectors.filter(pa.array(usable)).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_bits)
+        ones = values == 1.0
+        binary = (ones | (values == 0.0)).all(axis=1)
+        usable[usable] = binary
+        words = np.packbits(ones[binary], axis=1).view(">i8").astype(np.int64)
+        ends = np.cumsum(np.r_[0, usable * words.shape[1]]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(words.ravel()), mask=pa.array(~usable))
+
+    return F.arrow_udf(pack, "array<bigint>")(col)
 
 
 def _unrolled_sum(terms: list[Column]) -> Column:
