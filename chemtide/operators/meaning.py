@@ -2,16 +2,21 @@
 
 A word's vector is its row of the table of links: the words that it occurs with, weighted by how closely the
 two keep together. A memory is close to a question when its words are linked to the question's words, so
-texts without a common word can match. Learning and search are joins and sums over words; nothing is collected.
+texts without a common word can match. Learning is joins and sums over words. For a search, questions and memories
+of one user meet in blocks of bounded size, which emit only the best memories of each question.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtide.functions.text import word_tokens
 from chemtide.operators.memory import has_user, namespace_id
+from chemtide.sources.tables import work_partitions
 
 # Two words count as occurring together within this many words of a text.
 CONTEXT_WORDS = 40
@@ -19,6 +24,10 @@ CONTEXT_WORDS = 40
 LEAST_EVIDENCE = 3.84
 # Weights are whole numbers, so that sums do not depend on the order of rows.
 SCALE = 1_000_000
+# Questions and memories of one user that meet in one block, and those compared at once.
+QUESTION_ROWS = 1024
+MEMORY_ROWS = 16_384
+_ASKED, _STRIP = 128, 256
 
 
 def word_links(texts: DataFrame) -> DataFrame:
@@ -50,6 +59,47 @@ def word_links(texts: DataFrame) -> DataFrame:
     return both_ways.unionByName(counts.select("word", F.col("word").alias("other"), F.lit(SCALE).cast("bigint").alias("weight")))
 
 
+def _closest(k: int):
+    """The k closest memories of each question within one block, those without a link left out."""
+
+    def run(questions: pa.Table, memories: pa.Table) -> pa.Table:
+        memories = memories.sort_by("memory_key")
+        held = memories.column("words").combine_chunks()
+        sizes = pc.list_value_length(held).to_numpy(zero_copy_only=False).astype(np.int64)
+        words = held.flatten().dictionary_encode()
+        codes, ends = words.indices.to_numpy(zero_copy_only=False), np.r_[0, np.cumsum(sizes)]
+        linked = questions.column("words").combine_chunks()
+        asker = np.repeat(np.arange(len(linked)), pc.list_value_length(linked).to_numpy(zero_copy_only=False))
+        place = pc.fill_null(pc.index_in(linked.flatten(), value_set=words.dictionary), -1).to_numpy(zero_copy_only=False)
+        weight = questions.column("weights").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        asked_size = pc.list_value_length(questions.column("asked").combine_chunks()).to_numpy(zero_copy_only=False)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for lo in range(0, len(linked) if len(held) else 0, _ASKED):
+            n = min(_ASKED, len(linked) - lo)
+            here = (asker >= lo) & (asker < lo + n) & (place >= 0)
+            weights = np.zeros((len(words.dictionary), n), np.int64)
+            np.add.at(weights, (place[here], asker[here] - lo), weight[here])
+            total = np.concatenate([
+                np.add.reduceat(weights[codes[ends[at]:ends[min(at + _STRIP, len(held))]]],
+                                ends[at:min(at + _STRIP, len(held))] - ends[at], axis=0)
+                for at in range(0, len(held), _STRIP)])
+            x = total / (SCALE * np.sqrt((sizes[:, None] * asked_size[None, lo:lo + n]).astype(np.float64)))
+            score = (x / (1 + x)).T
+            least = np.partition(score, -k, axis=1)[:, -k, None] if len(held) > k else 0.0
+            question, memory = np.nonzero((score >= least) & (score > 0))
+            best = score[question, memory]
+            order = np.lexsort((memory, -best, question))
+            question, memory, best = question[order], memory[order], best[order]
+            first = np.arange(len(question)) - np.searchsorted(question, question) < k
+            found.append((question[first] + lo, memory[first], best[first]))
+        question, memory, best = map(np.concatenate, zip(*found))
+        return pa.table({"ns": questions.column("ns").take(pa.array(question)),
+                         "asked": questions.column("asked").take(pa.array(question)),
+                         "memory_key": memories.column("memory_key").take(pa.array(memory)), "score": pa.array(best)})
+
+    return run
+
+
 def recall(state: DataFrame, queries: DataFrame, links: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, memory_key, score``: each question's k closest memories of its user's namespace.
 
@@ -64,13 +114,26 @@ def recall(state: DataFrame, queries: DataFrame, links: DataFrame, k: int = 5) -
         "query_id", namespace_id(F.col("user_id")).alias("ns"),
         F.array_sort(F.array_distinct(F.coalesce(word_tokens(F.col("query")), F.array().cast("array<string>")))).alias("asked"))
     questions = asked.select("ns", "asked").distinct()
-    reached = (questions.select("ns", "asked", F.explode("asked").alias("word")).join(links, "word")
-               .groupBy("ns", "asked", "other").agg(F.sum("weight").alias("weight")))
-    held = state.select("ns", "memory_key", F.array_distinct(word_tokens(F.col("value_json"))).alias("words")).select(
-        "ns", "memory_key", F.size("words").alias("size"), F.explode("words").alias("other"))
-    x = F.sum("weight") / (SCALE * F.sqrt(F.first("size") * F.size("asked")))
-    close = (reached.join(held, ["ns", "other"]).groupBy("ns", "asked", "memory_key").agg(x.alias("x"))
-             .select("ns", "asked", "memory_key", (F.col("x") / (1 + F.col("x"))).alias("score")))
+    held = state.select("ns", "memory_key", F.array_distinct(word_tokens(F.col("value_json"))).alias("words")).where(
+        F.size("words") > 0)
+    parts = work_partitions(state.sparkSession)
+    # Only links between words that a user asks for and words that the same user's memories hold are looked up.
+    near = (questions.select("ns", F.explode("asked").alias("word")).repartition(parts, "ns").distinct()
+            .join(held.select("ns", F.explode("words").alias("other")).repartition(parts, "ns").distinct(), "ns")
+            .join(links, ["word", "other"]).groupBy("ns", "word").agg(F.collect_list(F.struct("other", "weight")).alias("l")))
+    linked = (questions.select("ns", "asked", F.explode("asked").alias("word")).join(near, ["ns", "word"])
+              .groupBy("ns", "asked").agg(F.flatten(F.collect_list("l")).alias("l"))
+              .select("ns", "asked", F.col("l.other").alias("words"), F.col("l.weight").alias("weights")))
+    blocks = questions.groupBy("ns").agg(F.ceil(F.count(F.lit(1)) / QUESTION_ROWS).alias("qs")).join(
+        state.groupBy("ns").agg(F.ceil(F.count(F.lit(1)) / MEMORY_ROWS).alias("ms")), "ns")
+    keys = ["ns", "q", "m"]
+    asking = (linked.join(blocks, "ns").withColumn("q", F.pmod(F.xxhash64("asked"), "qs"))
+              .withColumn("m", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ms") - 1))).drop("qs", "ms"))
+    asked_of = (held.join(blocks, "ns").withColumn("m", F.pmod(F.xxhash64("memory_key"), "ms"))
+                .withColumn("q", F.explode(F.sequence(F.lit(0).cast("long"), F.col("qs") - 1))).drop("qs", "ms"))
+    close = asking.repartition(parts, *keys).groupBy(*keys).cogroup(
+        asked_of.repartition(parts, *keys).groupBy(*keys)).applyInArrow(
+        _closest(k), "ns string, asked array<string>, memory_key string, score double")
     # At most k - 1 of these have a score of their own where others are missing, so 2k of them suffice.
     first = (state.select("ns", "memory_key")
              .withColumn("at", F.row_number().over(Window.partitionBy("ns").orderBy("memory_key")))

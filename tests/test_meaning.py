@@ -33,6 +33,29 @@ def test_odd_questions(spark):
     assert found[3] == [("k0", 0), ("k1", 0), ("k2", 0)] and found[7] == [("k", 0)] and set(found) == {1, 2, 3, 7}
 
 
+def test_blocks_of_questions_and_memories_give_the_best_of_all(spark, monkeypatch):
+    # Made-up notes of one user, many more than a block holds.
+    rng = random.Random(5)
+    notes = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 6))) for _ in range(300)]
+    state = spark.createDataFrame([("u", f"k{i:03d}", note) for i, note in enumerate(notes)], STATE)
+    asked = [" ".join(rng.sample("abcdefghijkl", 2)) for _ in range(40)]
+    weights = {(w, o): rng.randint(1, 10 ** 6) for w in "abcdefghijkl" for o in "abcdefghijkl" if rng.random() < 0.4}
+    links = spark.createDataFrame([(*pair, w) for pair, w in weights.items()], "word string, other string, weight bigint")
+    monkeypatch.setattr(ME, "QUESTION_ROWS", 7)
+    monkeypatch.setattr(ME, "MEMORY_ROWS", 40)
+    found = {}
+    for r in ME.recall(state, spark.createDataFrame([(i, "u", q) for i, q in enumerate(asked)], QUERIES), links).orderBy(
+            "query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.memory_key, r.score))
+    for i, question in enumerate(asked):
+        scores = []
+        for n, note in enumerate(notes):
+            words = set(note.split())
+            x = sum(weights.get((w, o), 0) for w in question.split() for o in words) / (1e6 * (2 * len(words)) ** 0.5)
+            scores.append((-x / (1 + x), f"k{n:03d}"))
+        assert found[i] == [(key, -score) for score, key in sorted(scores)[:5]]
+
+
 @pytest.fixture(scope="module")
 def renamed(spark, data_root):
     """Live memories in which half of the uses of some words carry a made-up word instead."""
